@@ -65,13 +65,14 @@ def blocked_scan(
     rows = rows.withColumn(local, _frame_agg(kind, F.col(value)).over(w_local))
 
     # One summary row per block: the block's own aggregate.
+    # Every block with rows gets a summary row, even when all its values are null, so that later
+    # blocks can always find the blocks before them.
     if kind == "last":
-        summary_val = F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias(bv)
-        src = rows.filter(F.col(value).isNotNull())
+        position = F.when(F.col(value).isNotNull(), F.struct(*[F.col(c) for c in order]))
+        summary_val = F.max_by(F.col(value), position).alias(bv)
     else:
         summary_val = (F.max(value) if kind == "max" else F.sum(value)).alias(bv)
-        src = rows
-    summary = src.groupBy(*part, b).agg(summary_val)
+    summary = rows.groupBy(*part, b).agg(summary_val)
 
     # Aggregate of all earlier blocks of the same partition.
     if levels > 1:
