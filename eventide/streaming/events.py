@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -110,24 +110,42 @@ def app_channel_counts_stream(
     return result.read(spark).select("window_start", "window_end", *keys, "cnt")
 
 
-CAP_OUTPUT = "kind string, seq bigint, user_id bigint, ad_id bigint, day date, province string, t bigint"
-CAP_STATE = "clicks bigint, last_seq bigint"
+PAIR_COUNTS = "user_id bigint, ad_id bigint, clicks bigint, last_seq bigint, day date"
+CLICK_KEY = ["user_id", "ad_id", "day"]
 
 
-def _cap_in_arrival_order(max_clicks: int):
-    def cap(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        clicks, last_seq = state.get if state.exists else (0, NO_SEQ)
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows[rows["seq"] > last_seq].drop_duplicates("seq").sort_values("seq", kind="stable")
-        if rows.empty:
-            return
-        number = clicks + np.arange(1, len(rows) + 1)
-        kind = np.where(number <= max_clicks, "pass", np.where(number == max_clicks + 1, "warn", "drop"))
-        out = rows.assign(kind=kind)
-        state.update((int(clicks + len(rows)), int(rows["seq"].iloc[-1])))
-        yield out[out["kind"] != "drop"][["kind", "seq", "user_id", "ad_id", "day", "province", "t"]]
+def cap_micro_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    counts: KeyedLog,
+    batch_id: int,
+    max_clicks: int,
+) -> DataFrame:
+    """Number one micro-batch of clicks per (user, ad, day) in arrival order, after earlier batches.
 
-    return cap
+    ``counts`` stores each pair-day's clicks so far and its last ``seq``; rows at or below that
+    ``seq`` are re-delivered copies. Only the first ``max_clicks + 1`` new rows of a key can pass or
+    warn, so the numbering is a bounded per-task top-k even for a click farm. Returns the batch's
+    rows with ``kind`` ``pass`` or ``warn`` and stores the new counts under ``batch_id``.
+    """
+    rows = batch.dropDuplicates(["seq"])
+    days = [r["day"] for r in rows.select("day").distinct().collect()]
+    stored = counts.read(spark, where=F.col("day").isin(days), before=batch_id) if days else None
+    if stored is None:
+        return rows.limit(0).withColumn("kind", F.lit("pass"))
+    joined = rows.join(stored, CLICK_KEY, "left")
+    fresh = joined.filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))).withColumn(
+        "_before", F.coalesce(F.col("clicks"), F.lit(0))
+    ).persist()
+    totals = fresh.groupBy(*CLICK_KEY).agg(
+        (F.first("_before") + F.count(F.lit(1))).alias("clicks"), F.max("seq").alias("last_seq")
+    )
+    counts.write(totals, batch_id)
+    w = Window.partitionBy(*CLICK_KEY).orderBy("seq")
+    ranked = fresh.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.lit(max_clicks + 1))
+    n = F.col("_before") + F.col("_rn")
+    kind = F.when(n <= F.lit(max_clicks), F.lit("pass")).when(n == F.lit(max_clicks + 1), F.lit("warn"))
+    return ranked.withColumn("kind", kind).filter(F.col("kind").isNotNull()).drop("_rn", "_before", "clicks", "last_seq")
 
 
 def ad_click_stream(
@@ -142,29 +160,28 @@ def ad_click_stream(
     """Click cap in arrival order with warnings, and passing clicks per province in sliding windows.
 
     Returns the province counts ``window_end, province, cnt``; warnings (``user_id, ad_id, day,
-    warn_seq, warn_ts``) are appended to the job's ``warnings`` table.
+    warn_seq, warn_ts``) are appended to the job's ``warnings`` table. Pair-day counts are kept in
+    a table partitioned by day, so a micro-batch reads only the days it touches.
     """
     ratio = size // slide
     paths = paths or StreamPaths.fresh(spark, "ad_click_stream")
+    counts = KeyedLog(paths.table("pair_counts"), CLICK_KEY, PAIR_COUNTS, partition_by="day")
     warnings = AppendLog(paths.table("warnings"), "user_id bigint, ad_id bigint, day date, warn_seq bigint, warn_ts timestamp")
     pane_log = AppendLog(paths.table("panes"), "province string, pane bigint, cnt bigint")
     result = KeyedLog(paths.table("result"), ["window_end", "province"], "window_end timestamp, province string, cnt bigint")
     stream = read_table_stream(spark, tables_dir, "ad_clicks", max_files_per_trigger)
     clicks = stream.select("seq", "user_id", "ad_id", local_day(F.col("ts")).alias("day"), "province", F.col("ts").alias("t"))
-    capped = clicks.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        _cap_in_arrival_order(max_clicks), CAP_OUTPUT, CAP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        capped = cap_micro_batch(spark, batch, counts, batch_id, max_clicks).persist()
         warnings.write(
-            batch.filter(F.col("kind") == "warn").select(
+            capped.filter(F.col("kind") == "warn").select(
                 "user_id", "ad_id", "day", F.col("seq").alias("warn_seq"), seconds_to_ts("t").alias("warn_ts")
             ),
             batch_id,
         )
         delta = (
-            batch.filter(F.col("kind") == "pass")
+            capped.filter(F.col("kind") == "pass")
             .groupBy("province", floor_div(F.col("t"), slide).alias("pane"))
             .agg(F.count(F.lit(1)).alias("cnt"))
             .persist()
@@ -173,12 +190,17 @@ def ad_click_stream(
         counted = refresh_sliding_windows(spark, pane_log, delta, ["province"], ratio)
         result.write(counted.select(seconds_to_ts(F.col("e") * F.lit(slide)).alias("window_end"), "province", "cnt"), batch_id)
         delta.unpersist()
-        batch.unpersist()
+        capped.unpersist()
 
-    run_until_caught_up(capped.writeStream.outputMode("append").foreachBatch(publish), paths.checkpoint)
+    run_until_caught_up(clicks.writeStream.foreachBatch(publish), paths.checkpoint)
     return result.read(spark).select("window_end", "province", "cnt")
 
 
+def ad_click_warnings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The warnings side output of an :func:`ad_click_stream` run."""
+    return AppendLog(paths.table("warnings"), "user_id bigint, ad_id bigint, day date, warn_seq bigint, warn_ts timestamp").read(spark)
+
+
 PAIR_OUTPUT = "user_id bigint, first_t bigint, last_t bigint, last_seq bigint"
 PAIR_STATE = "last_seq bigint, last_fail boolean, last_t bigint"
 

@@ -39,15 +39,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class KeyedLog:
     """A keyed table kept as a per-batch change log (see the module docstring)."""
 
-    def __init__(self, path: str, keys: Sequence[str], schema: T.StructType | str):
+    def __init__(
+        self, path: str, keys: Sequence[str], schema: T.StructType | str, partition_by: str | None = None
+    ):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+        self.partition_by = partition_by
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Replace this batch's changes with ``rows`` (idempotent per batch id)."""
         cols = [f.name for f in self.schema.fields]
-        rows.select(*cols).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        writer = rows.select(*cols).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(f"{self.path}/batch_id={batch_id}")
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """All change rows with their ``batch_id``."""
