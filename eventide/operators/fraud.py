@@ -59,7 +59,7 @@ def click_blacklist(
     totals = clicks.groupBy(*k, "day").agg(F.count(F.lit(1)).alias("clicks"))
     warned = nth.join(totals, on=[*k, "day"], how="inner")
     message = F.format_string(
-        "user %s clicked ad %s more than %d times on %s", F.col(k[0]), F.col(k[-1]), F.lit(max_clicks), F.col("day")
+        "user %s clicked ad %s more than %d times on %s", F.col(k[0]), F.col(k[-1]), F.lit(max_clicks), F.col("day").cast("string")
     )
     return warned.withColumn("message", message)
 

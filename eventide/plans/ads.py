@@ -62,6 +62,11 @@ def ad_click_job(spark: SparkSession, tables_dir: str) -> AdClickResult:
     return AdClickResult(province_counts(fraud.cap_clicks(c, CAP)), warnings)
 
 
+def ad_click_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warnings side output of :func:`ad_click_job`: ``user_id, ad_id, day, message``."""
+    return ad_click_job(spark, tables_dir).warnings
+
+
 def ad_click_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passing clicks per province and sliding window: ``window_end, province, cnt``."""
     return ad_click_job(spark, tables_dir).counts
@@ -92,3 +97,8 @@ AD_CLICK_ANALYSIS_SQL = f"""
 SELECT make_timestamp((ts // 5 + k) * 5 * 1000000) AS window_end, province, count(*) AS cnt
 FROM {_NUMBERED} n, range(1, 721) w(k) WHERE rn <= 100 GROUP BY ALL
 """
+
+AD_CLICK_WARNINGS_SQL = f"""
+SELECT user_id, ad_id, day, format('user {{}} clicked ad {{}} more than 100 times on {{}}', user_id, ad_id, strftime(day, '%Y-%m-%d')) AS message
+FROM {_NUMBERED} WHERE rn = 101
+"""

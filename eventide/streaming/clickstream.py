@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import seconds_to_ts, window_index_range
 from eventide.operators import ranking, visitors
 from eventide.sources.tables import read_table_stream
-from eventide.streaming.tables import KeyedLog, new_job_dir, run_until_caught_up
+from eventide.streaming.tables import AppendLog, KeyedLog, new_job_dir, run_until_caught_up
 
 HOUR, FIVE_MINUTES = 3600, 300
 
@@ -110,36 +110,77 @@ def item_view_counts_upsert(
     return out.read(spark)
 
 
-def hot_items_stream(
+CHANGES = "batch_id bigint, is_add boolean, window_end timestamp, rank int, item_id bigint, cnt bigint"
+
+
+def _run_hot_items(
     spark: SparkSession,
     tables_dir: str,
-    paths: StreamPaths | None = None,
-    max_files_per_trigger: int | None = None,
-    n: int = 5,
-) -> DataFrame:
-    """Top ``n`` items per sliding window from the clickstream read as a stream.
-
-    Each micro-batch upserts the touched (window, item) counts, then ranks again only the windows
-    it touched and upserts those rankings by ``(window_end, rank)``. Late rows revise their
-    windows, so the final table equals the batch ranking.
-    """
-    paths = paths or StreamPaths.fresh(spark, "hot_items")
+    paths: StreamPaths,
+    max_files_per_trigger: int | None,
+    n: int,
+) -> tuple[KeyedLog, AppendLog]:
     counts_log = KeyedLog(paths.table("counts"), ["window_end", "item_id"], ITEM_COUNTS)
     ranks_log = KeyedLog(paths.table("rankings"), ["window_end", "rank"], RANKS)
+    changes = AppendLog(paths.table("changelog"), CHANGES)
     views = stream_views(read_table_stream(spark, tables_dir, "user_behavior", max_files_per_trigger))
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
         counts_log.write(changed, batch_id)
-        touched = changed.select("window_end").distinct()
+        touched = changed.select("window_end").distinct().persist()
         current = counts_log.read(spark).join(touched, "window_end", "left_semi")
-        ranked = ranking.top_n_by_count(current, "window_end", "item_id", n)
+        ranked = ranking.top_n_by_count(current, "window_end", "item_id", n).select("window_end", "rank", "item_id", "cnt")
         ranks_log.write(ranked, batch_id)
+        old = ranks_log.read(spark, before=batch_id).join(touched, "window_end", "left_semi")
+        new = ranks_log.read(spark, where=F.col("batch_id") == F.lit(batch_id))
+        diff = new.exceptAll(old).withColumn("is_add", F.lit(True)).unionByName(
+            old.exceptAll(new).withColumn("is_add", F.lit(False))
+        )
+        changes.write(diff.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        touched.unpersist()
         changed.unpersist()
 
     run_until_caught_up(
         _item_window_counts(views).writeStream.outputMode("update").foreachBatch(publish), paths.checkpoint
     )
+    return ranks_log, changes
+
+
+def ranking_changelog(
+    spark: SparkSession,
+    tables_dir: str,
+    paths: StreamPaths | None = None,
+    max_files_per_trigger: int | None = None,
+    n: int = 5,
+) -> DataFrame:
+    """Additions and retractions of ranking rows as the streamed top-``n`` ranking changes.
+
+    Each micro-batch compares the new rankings of the windows it touched with their previous
+    rankings: rows only in the new one are added (``is_add`` true), rows only in the old one are
+    retracted. Applying the changes in ``batch_id`` order rebuilds the current ranking. Returns
+    ``batch_id, is_add, item_id, window_end, cnt, row_num``.
+    """
+    paths = paths or StreamPaths.fresh(spark, "ranking_changelog")
+    _, changes = _run_hot_items(spark, tables_dir, paths, max_files_per_trigger, n)
+    return changes.read(spark).select("batch_id", "is_add", "item_id", "window_end", "cnt", F.col("rank").alias("row_num"))
+
+
+def hot_items_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    paths: StreamPaths | None = None,
+    max_files_per_trigger: int | None = None,
+    n: int = 5,
+) -> DataFrame:
+    """Top ``n`` items per sliding window from the clickstream read as a stream.
+
+    Each micro-batch upserts the touched (window, item) counts, then ranks again only the windows
+    it touched and upserts those rankings by ``(window_end, rank)``. Late rows revise their
+    windows, so the final table equals the batch ranking.
+    """
+    paths = paths or StreamPaths.fresh(spark, "hot_items")
+    ranks_log, _ = _run_hot_items(spark, tables_dir, paths, max_files_per_trigger, n)
     return ranks_log.read(spark).select("window_end", "rank", "item_id", "cnt")
 
 
