@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_pair, decontamination, language_id, licences
+from eventide.llm import byte_pair, decontamination, language_id, licences, line_dedup, quality
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -33,6 +33,21 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Text measures of every document, and whether its own rules and its host's record keep it."""
+    docs = _table(spark, tables, "documents").select("doc_id", "source", "text")
+    judged = quality.judge_documents(quality.measure_texts(docs).drop("text"))
+    return judged.drop("source", "n_lines")
+
+
+def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """For each document, the lines that repeat an earlier line of the corpus, exactly or nearly."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    return line_dedup.mark_repeated_lines(docs).select(
+        "doc_id", "n_lines", F.size("repeated").cast("long").alias("n_repeated"), "repeated"
+    )
+
+
 def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
     found = decontamination.find_benchmark_passages(
