@@ -52,29 +52,36 @@ def _lines(numbered: DataFrame) -> DataFrame:
     """Lines that are long enough to compare, with a number that rises in the order of the table."""
     lines = numbered.select("_row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("number", F.monotonically_increasing_id())
-    return lines.where((F.char_length("line") >= LEAST_CHARACTERS) & (F.trim("line") != ""))
+    lines = lines.where((F.char_length("line") >= LEAST_CHARACTERS) & (F.trim("line") != ""))
+    return lines.withColumn("code", F.xxhash64("line"))
 
 
-def _near_an_earlier_line(distinct: DataFrame) -> DataFrame:
-    """Numbers of distinct lines that are within EDITS edits of a line with a lower number."""
-    index = distinct.select(F.col("first").alias("a"), F.explode(index_keys(F.col("line"))).alias("key"))
-    probe = distinct.select(F.col("first").alias("b"), F.explode(probe_keys(F.col("line"))).alias("key"))
-    pairs = index.join(probe, "key").where("a != b")
-    pairs = pairs.select(F.least("a", "b").alias("earlier"), F.greatest("a", "b").alias("later")).distinct()
-    earlier = distinct.select(F.col("first").alias("earlier"), F.col("line").alias("earlier_line"))
-    later = distinct.select(F.col("first").alias("later"), F.col("line").alias("later_line"))
-    near = F.levenshtein("earlier_line", "later_line", EDITS) >= 0
-    return pairs.join(earlier, "earlier").join(later, "later").where(near).select("later").distinct()
+def _near_an_earlier_line(lines: DataFrame) -> DataFrame:
+    """Codes of lines that are within EDITS edits of a line that comes first in the table.
+
+    Texts are shuffled once, by their code. Only keys, codes and the candidates' texts move after.
+    """
+    distinct = lines.groupBy("code").agg(F.min(F.struct("number", "line")).alias("own"))
+    keys = lambda make, name: distinct.select(
+        F.col("code").alias(name), F.explode(make(F.col("own.line"))).alias("key")
+    )
+    pairs = keys(index_keys, "a").join(keys(probe_keys, "b"), "key").where("a != b")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for side in ("a", "b"):
+        texts = distinct.select(F.col("code").alias(side), F.col("own").alias(f"line_{side}"))
+        pairs = pairs.join(texts, side)
+    near = pairs.where(F.levenshtein("line_a.line", "line_b.line", EDITS) >= 0)
+    later = F.when(F.col("line_a.number") > F.col("line_b.number"), F.col("a")).otherwise(F.col("b"))
+    return near.select(later.alias("code")).distinct()
 
 
 def _repeated(numbered: DataFrame) -> DataFrame:
     """For each row with repeated lines, their places in ascending order."""
     lines = _lines(numbered)
-    distinct = lines.groupBy("line").agg(F.min("number").alias("first"), F.count("*").alias("n"))
-    near = _near_an_earlier_line(distinct).withColumn("near", F.lit(True))
-    wanted = distinct.join(near, F.col("first") == F.col("later"), "left").where("n > 1 or near")
-    wanted = wanted.select(F.xxhash64("line").alias("code"), "first", F.col("near").isNotNull().alias("near"))
-    found = lines.select("_row", "at", "number", F.xxhash64("line").alias("code")).join(wanted, "code")
+    first = lines.groupBy("code").agg(F.min("number").alias("first"), F.count("*").alias("n"))
+    near = _near_an_earlier_line(lines).withColumn("near", F.lit(True))
+    wanted = first.join(near, "code", "left").where("n > 1 or near")
+    found = lines.select("_row", "at", "number", "code").join(wanted, "code")
     found = found.where("near or number != first")
     return found.groupBy("_row").agg(F.sort_array(F.collect_list("at")).alias("_repeated"))
 
