@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_pair, decontamination, language_id, licences, line_dedup, quality
+from eventide.llm import byte_pair, decontamination, language_id, licences, line_dedup, quality, shingle_join
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -48,6 +48,12 @@ def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Shingle count of every document, and the group of near-duplicates that it belongs to."""
+    linked = shingle_join.link_similar_documents(_table(spark, tables, "documents"))
+    return linked.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
 def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
     found = decontamination.find_benchmark_passages(
