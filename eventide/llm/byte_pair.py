@@ -21,8 +21,8 @@ PATTERN = (
 )
 #: A space before visible text always begins a token, so texts can be cut there.
 PIECE = re.compile(r" (?=\S)")
-KEPT_PIECES = 300_000
-KEPT_CHARACTERS = 6_000_000
+KEPT_PIECES = 150_000
+KEPT_CHARACTERS = 3_000_000
 
 
 def byte_characters() -> list[str]:

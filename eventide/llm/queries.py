@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_pair, decontamination, language_id, licences, line_dedup, quality, shingle_join
+from eventide.llm import byte_pair, decontamination, language_id, licences, line_dedup, quality, shingle_join, warc
+from eventide.streaming.tables import new_job_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -54,6 +55,19 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     return linked.select("doc_id", F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
 
 
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive every page, and list the records that the archives hold."""
+    folder = new_job_dir(spark, "archives")
+    warc.write_archives(_table(spark, tables, "pages"), folder)
+    records = warc.read_archives(spark, folder)
+    same = F.sha1("payload") == F.col("payload_digest")
+    broken = F.raise_error(F.lit("a payload differs from its digest")).cast("string")
+    digest = F.when(F.col("payload").isNull() | same, F.col("payload_digest")).otherwise(broken)
+    return records.select(
+        "page_id", "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to"
+    )
+
+
 def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
     found = decontamination.find_benchmark_passages(
