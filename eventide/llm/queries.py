@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_pair, decontamination, language_id, licences, line_dedup, quality, shingle_join, warc
+from eventide.llm import byte_pair, decontamination, language_id, licences, line_dedup, passages, quality, shingle_join, warc
 from eventide.streaming.tables import new_job_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -68,6 +68,12 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages that documents have in common with earlier ones, word by word or nearly."""
+    found = passages.find_repeated_passages(_table(spark, tables, "documents"))
+    return found.withColumnRenamed("other", "other_doc_id")
+
+
 def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
     found = decontamination.find_benchmark_passages(
