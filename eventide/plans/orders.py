@@ -10,8 +10,9 @@ from eventide.sources.tables import read_table
 
 
 def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order events, one per ``seq``, with epoch ``t``."""
-    return events.distinct_deliveries(read_table(spark, tables_dir, "order_events").withColumnRenamed("ts", "t"))
+    """Creates and pays, one per ``seq``, with epoch ``t``."""
+    rows = orders.order_events_only(read_table(spark, tables_dir, "order_events"))
+    return events.distinct_deliveries(rows.withColumnRenamed("ts", "t"))
 
 
 def order_timeout(spark: SparkSession, tables_dir: str) -> DataFrame:

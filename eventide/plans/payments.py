@@ -13,7 +13,8 @@ LOWER, UPPER = -3, 5
 
 def pays_and_receipts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Payments and receipts, one row per ``seq`` each."""
-    oe = events.distinct_deliveries(read_table(spark, tables_dir, "order_events").withColumnRenamed("ts", "t"))
+    pays = events.filter_equals(read_table(spark, tables_dir, "order_events"), "event_type", "pay")
+    oe = events.distinct_deliveries(pays.withColumnRenamed("ts", "t"))
     rc = events.distinct_deliveries(read_table(spark, tables_dir, "receipts").withColumnRenamed("ts", "t"))
     return reconcile.payments(oe), reconcile.receipts_of(rc)
 

@@ -72,7 +72,7 @@ class Parsed:
 
 def split_fields(value: Column) -> Column:
     """Split at every comma and drop the empty fields at the end of the line."""
-    return F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
 
 
 def _valid(fields: Column, kind: CsvKind) -> Column:
@@ -81,7 +81,7 @@ def _valid(fields: Column, kind: CsvKind) -> Column:
         if name in kind.integers:
             ok = ok & is_integer_text(F.get(fields, i), kind.integers[name])
     t = F.get(fields, kind.fields.index(kind.time_field)).try_cast("bigint")
-    return ok & (F.abs(t) <= MAX_EPOCH_SECONDS)
+    return ok & t.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
 
 
 def _typed(fields: Column, kind: CsvKind) -> list[Column]:

@@ -31,6 +31,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path's own file system has a folder there; fails if nothing is there."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(where).isDirectory()
+
+
 def read_table_stream(
     spark: SparkSession,
     tables_dir: str,
@@ -46,7 +53,7 @@ def read_table_stream(
     reader = spark.readStream.schema(T._parse_datatype_string(TABLE_SCHEMAS[name]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 

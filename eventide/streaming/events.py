@@ -1,29 +1,21 @@
-"""Streaming jobs with per-key state: click capping in arrival order, failed-login pairs, and the
-payment interval join.
+"""Streaming jobs over app, ad, login and payment events.
 
-Per-key state runs in ``applyInPandasWithState``: each micro-batch hands a key's new rows to a
-pandas function as Arrow batches, which sorts them by ``seq`` and continues from the stored state.
-Rows must arrive in ``seq`` order across micro-batches (``seq`` is the arrival offset); a row whose
-``seq`` is not above the stored one is a re-delivered copy and is skipped.
+Order-dependent jobs store what arrives and derive their results from the stored events, so these
+are the same for any micro-batch sizes, file order and restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.functions.time import floor_div, local_day, seconds_to_ts
-from eventide.operators import reconcile, windows
+from eventide.functions.time import floor_div
+from eventide.operators import fraud, logins, reconcile, windows
+from eventide.operators.events import distinct_deliveries
+from eventide.plans import ads
 from eventide.sources.tables import read_table_stream
 from eventide.streaming.clickstream import StreamPaths
-from eventide.streaming.tables import AppendLog, KeyedLog, run_until_caught_up
-
-NO_SEQ = -(2**63)
+from eventide.streaming.tables import AppendLog, KeyedLog, land_events, run_until_caught_up
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -110,42 +102,12 @@ def app_channel_counts_stream(
     return result.read(spark).select("window_start", "window_end", *keys, "cnt")
 
 
-PAIR_COUNTS = "user_id bigint, ad_id bigint, clicks bigint, last_seq bigint, day date"
-CLICK_KEY = ["user_id", "ad_id", "day"]
-
+CLICKS = "seq bigint, user_id bigint, ad_id bigint, day date, province string, t bigint"
 
-def cap_micro_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    counts: KeyedLog,
-    batch_id: int,
-    max_clicks: int,
-) -> DataFrame:
-    """Number one micro-batch of clicks per (user, ad, day) in arrival order, after earlier batches.
 
-    ``counts`` stores each pair-day's clicks so far and its last ``seq``; rows at or below that
-    ``seq`` are re-delivered copies. Only the first ``max_clicks + 1`` new rows of a key can pass or
-    warn, so the numbering is a bounded per-task top-k even for a click farm. Returns the batch's
-    rows with ``kind`` ``pass`` or ``warn`` and stores the new counts under ``batch_id``.
-    """
-    rows = batch.dropDuplicates(["seq"])
-    days = [r["day"] for r in rows.select("day").distinct().collect()]
-    stored = counts.read(spark, where=F.col("day").isin(days), before=batch_id) if days else None
-    if stored is None:
-        return rows.limit(0).withColumn("kind", F.lit("pass"))
-    joined = rows.join(stored, CLICK_KEY, "left")
-    fresh = joined.filter(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq"))).withColumn(
-        "_before", F.coalesce(F.col("clicks"), F.lit(0))
-    ).persist()
-    totals = fresh.groupBy(*CLICK_KEY).agg(
-        (F.first("_before") + F.count(F.lit(1))).alias("clicks"), F.max("seq").alias("last_seq")
-    )
-    counts.write(totals, batch_id)
-    w = Window.partitionBy(*CLICK_KEY).orderBy("seq")
-    ranked = fresh.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= F.lit(max_clicks + 1))
-    n = F.col("_before") + F.col("_rn")
-    kind = F.when(n <= F.lit(max_clicks), F.lit("pass")).when(n == F.lit(max_clicks + 1), F.lit("warn"))
-    return ranked.withColumn("kind", kind).filter(F.col("kind").isNotNull()).drop("_rn", "_before", "clicks", "last_seq")
+def first_clicks(clicks: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` clicks per user, ad and day in arrival order, one per ``seq``."""
+    return fraud.cap_clicks(clicks.dropDuplicates(["seq"]), count, order=("seq",))
 
 
 def ad_click_stream(
@@ -153,78 +115,38 @@ def ad_click_stream(
     tables_dir: str,
     paths: StreamPaths | None = None,
     max_files_per_trigger: int | None = None,
-    max_clicks: int = 100,
-    size: int = 3600,
-    slide: int = 5,
+    max_clicks: int = ads.CAP,
 ) -> DataFrame:
-    """Click cap in arrival order with warnings, and passing clicks per province in sliding windows.
+    """Click cap in arrival order, and passing clicks per province in sliding windows.
 
-    Returns the province counts ``window_end, province, cnt``; warnings (``user_id, ad_id, day,
-    warn_seq, warn_ts``) are appended to the job's ``warnings`` table. Pair-day counts are kept in
-    a table partitioned by day, so a micro-batch reads only the days it touches.
+    Each micro-batch stores at most the first ``max_clicks + 1`` clicks per user, ad and day. The
+    first ones overall are among them, so a click that arrives late takes its place by ``seq``.
+    Returns ``window_end, province, cnt``; :func:`ad_click_warnings` reads the warnings.
     """
-    ratio = size // slide
     paths = paths or StreamPaths.fresh(spark, "ad_click_stream")
-    counts = KeyedLog(paths.table("pair_counts"), CLICK_KEY, PAIR_COUNTS, partition_by="day")
-    warnings = AppendLog(paths.table("warnings"), "user_id bigint, ad_id bigint, day date, warn_seq bigint, warn_ts timestamp")
-    pane_log = AppendLog(paths.table("panes"), "province string, pane bigint, cnt bigint")
-    result = KeyedLog(paths.table("result"), ["window_end", "province"], "window_end timestamp, province string, cnt bigint")
-    stream = read_table_stream(spark, tables_dir, "ad_clicks", max_files_per_trigger)
-    clicks = stream.select("seq", "user_id", "ad_id", local_day(F.col("ts")).alias("day"), "province", F.col("ts").alias("t"))
+    log = AppendLog(paths.table("clicks"), CLICKS)
+    stream = read_table_stream(spark, tables_dir, "ad_clicks", max_files_per_trigger).withColumnRenamed("ts", "t")
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        capped = cap_micro_batch(spark, batch, counts, batch_id, max_clicks).persist()
-        warnings.write(
-            capped.filter(F.col("kind") == "warn").select(
-                "user_id", "ad_id", "day", F.col("seq").alias("warn_seq"), seconds_to_ts("t").alias("warn_ts")
-            ),
-            batch_id,
-        )
-        delta = (
-            capped.filter(F.col("kind") == "pass")
-            .groupBy("province", floor_div(F.col("t"), slide).alias("pane"))
-            .agg(F.count(F.lit(1)).alias("cnt"))
-            .persist()
-        )
-        pane_log.write(delta, batch_id)
-        counted = refresh_sliding_windows(spark, pane_log, delta, ["province"], ratio)
-        result.write(counted.select(seconds_to_ts(F.col("e") * F.lit(slide)).alias("window_end"), "province", "cnt"), batch_id)
-        delta.unpersist()
-        capped.unpersist()
-
-    run_until_caught_up(clicks.writeStream.foreachBatch(publish), paths.checkpoint)
-    return result.read(spark).select("window_end", "province", "cnt")
-
-
-def ad_click_warnings(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The warnings side output of an :func:`ad_click_stream` run."""
-    return AppendLog(paths.table("warnings"), "user_id bigint, ad_id bigint, day date, warn_seq bigint, warn_ts timestamp").read(spark)
-
-
-PAIR_OUTPUT = "user_id bigint, first_t bigint, last_t bigint, last_seq bigint"
-PAIR_STATE = "last_seq bigint, last_fail boolean, last_t bigint"
-
-
-def _pairs_in_arrival_order(max_gap: int):
-    def pairs(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_seq, last_fail, last_t = state.get if state.exists else (NO_SEQ, False, None)
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows[rows["seq"] > last_seq].drop_duplicates("seq").sort_values("seq", kind="stable")
-        if rows.empty:
-            return
-        fail = (rows["event_type"] == "fail").to_numpy()
-        t = rows["t"].to_numpy()
-        prev_fail = np.concatenate([[bool(last_fail)], fail[:-1]])
-        prev_t = np.concatenate([[last_t if last_t is not None else 0], t[:-1]])
-        hit = fail & prev_fail & (t < prev_t + max_gap)
-        if last_t is None:
-            hit[0] = False
-        state.update((int(rows["seq"].iloc[-1]), bool(fail[-1]), int(t[-1])))
-        yield pd.DataFrame(
-            {"user_id": key[0], "first_t": prev_t[hit], "last_t": t[hit], "last_seq": rows["seq"].to_numpy()[hit]}
-        )
+    def store(batch: DataFrame, batch_id: int) -> None:
+        log.write(first_clicks(batch, max_clicks + 1), batch_id)
 
-    return pairs
+    run_until_caught_up(fraud.with_day(stream).writeStream.foreachBatch(store), paths.checkpoint)
+    return ads.province_counts(first_clicks(log.read(spark), max_clicks))
+
+
+def ad_click_warnings(spark: SparkSession, paths: StreamPaths, max_clicks: int = ads.CAP) -> DataFrame:
+    """The click past the cap per user, ad and day: ``user_id, ad_id, day, warn_ts, warn_seq``."""
+    clicks = AppendLog(paths.table("clicks"), CLICKS).read(spark).dropDuplicates(["seq"])
+    warned = fraud.click_blacklist(clicks, max_clicks, order=("seq",))
+    return warned.select("user_id", "ad_id", "day", "warn_ts", "warn_seq")
+
+
+def _login_events(
+    spark: SparkSession, tables_dir: str, paths: StreamPaths | None, max_files_per_trigger: int | None
+) -> DataFrame:
+    paths = paths or StreamPaths.fresh(spark, "login_events")
+    stream = read_table_stream(spark, tables_dir, "login_events", max_files_per_trigger).withColumnRenamed("ts", "t")
+    return distinct_deliveries(land_events(stream, paths.table("events"), paths.checkpoint))
 
 
 def login_fail_pairs_stream(
@@ -232,25 +154,29 @@ def login_fail_pairs_stream(
     tables_dir: str,
     paths: StreamPaths | None = None,
     max_files_per_trigger: int | None = None,
-    max_gap: int = 2,
 ) -> DataFrame:
-    """Failed-login pairs in arrival order, emitted as each failure arrives and appended to a table.
+    """Failed-login pairs in arrival order: ``user_id, first_fail_ts, last_fail_ts, last_seq``."""
+    return logins.login_fail_pairs_arrival_order(_login_events(spark, tables_dir, paths, max_files_per_trigger))
 
-    The state per user is its last event, carried across micro-batches and restarts.
-    Returns ``user_id, first_fail_ts, last_fail_ts, last_seq``.
-    """
-    paths = paths or StreamPaths.fresh(spark, "login_fail_pairs")
-    out = AppendLog(paths.table("warnings"), "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, last_seq bigint")
-    stream = read_table_stream(spark, tables_dir, "login_events", max_files_per_trigger)
-    events = stream.select("user_id", "event_type", F.col("ts").alias("t"), "seq")
-    found = events.groupBy("user_id").applyInPandasWithState(
-        _pairs_in_arrival_order(max_gap), PAIR_OUTPUT, PAIR_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    shaped = found.select(
-        "user_id", seconds_to_ts("first_t").alias("first_fail_ts"), seconds_to_ts("last_t").alias("last_fail_ts"), "last_seq"
-    )
-    run_until_caught_up(shaped.writeStream.outputMode("append").foreachBatch(out.write), paths.checkpoint)
-    return out.read(spark)
+
+def login_fail_sequence_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    paths: StreamPaths | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Three failures in a row within 5 s; a late event can complete a match, or withdraw it."""
+    return logins.login_fail_sequence(_login_events(spark, tables_dir, paths, max_files_per_trigger))
+
+
+def login_fail_bursts_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    paths: StreamPaths | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Bursts of failures within 2 s, from all events that have arrived so far."""
+    return logins.login_fail_bursts(_login_events(spark, tables_dir, paths, max_files_per_trigger))
 
 
 PAIRS = "tx_id string, pay_seq bigint, order_id bigint, pay_ts timestamp, receipt_seq bigint, pay_channel string, receipt_ts timestamp"

@@ -1,25 +1,16 @@
-"""Streaming payment jobs: reconciliation over two streams, and order outcomes with timers."""
+"""Streaming payment jobs: order outcomes, and reconciliation of payments with receipts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.functions.time import seconds_to_ts
-from eventide.operators import orders
-from eventide.operators.reconcile import MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT
+from eventide.operators import orders, reconcile
+from eventide.operators.events import distinct_deliveries
+from eventide.plans.payments import LOWER, UPPER
 from eventide.sources.tables import read_table_stream
 from eventide.streaming.clickstream import StreamPaths
-from eventide.streaming.tables import AppendLog, run_until_caught_up
-
-RECONCILED = (
-    "status string, tx_id string, pay_seq bigint, order_id bigint, pay_ts timestamp, "
-    "receipt_seq bigint, pay_channel string, receipt_ts timestamp"
-)
+from eventide.streaming.tables import AppendLog, land_events, run_until_caught_up
 
 
 def tx_reconcile_stream(
@@ -27,121 +18,59 @@ def tx_reconcile_stream(
     tables_dir: str,
     paths: StreamPaths | None = None,
     max_files_per_trigger: int | None = None,
-    lower: int = -3,
-    upper: int = 5,
-    wait: str = "5 seconds",
+    lower: int = LOWER,
+    upper: int = UPPER,
 ) -> DataFrame:
-    """Reconcile payments and receipts over two streams; unmatched sides are emitted after a wait.
+    """Reconcile all payments and receipts that have arrived so far.
 
-    A full outer stream-stream join on ``tx_id`` and the time interval. Matches are emitted as soon
-    as both rows are seen; a payment or receipt with no partner is emitted once the watermark
-    (``wait`` behind the latest event time of its side) passes its interval, after which its state is
-    dropped. Rows still inside their wait when the input ends stay pending until more input comes.
-    Returns the rows written, tagged ``matched``, ``unmatched_pay`` or ``unmatched_receipt``.
+    Every row is stored, however late. One without a partner is unmatched until its partner comes.
+    Returns the same columns and statuses as :func:`eventide.operators.reconcile.reconcile`.
     """
     paths = paths or StreamPaths.fresh(spark, "tx_reconcile")
-    out = AppendLog(paths.table("reconciled"), RECONCILED)
-    oe = read_table_stream(spark, tables_dir, "order_events", max_files_per_trigger)
-    rc = read_table_stream(spark, tables_dir, "receipts", max_files_per_trigger)
-    pays = (
-        oe.filter(F.col("event_type") == F.lit("pay"))
-        .select(F.col("seq").alias("pay_seq"), "order_id", F.col("tx_id").alias("pay_tx"), seconds_to_ts("ts").alias("pay_ts"))
-        .withWatermark("pay_ts", wait)
-        .dropDuplicatesWithinWatermark(["pay_seq"])
-    )
-    receipts = rc.select(
-        F.col("seq").alias("receipt_seq"), F.col("tx_id").alias("receipt_tx"), "pay_channel", seconds_to_ts("ts").alias("receipt_ts")
-    ).withWatermark("receipt_ts", wait).dropDuplicatesWithinWatermark(["receipt_seq"])
-    cond = (
-        (F.col("pay_tx") == F.col("receipt_tx"))
-        & (F.col("receipt_ts") >= F.col("pay_ts") + F.expr(f"INTERVAL {lower} SECONDS"))
-        & (F.col("receipt_ts") <= F.col("pay_ts") + F.expr(f"INTERVAL {upper} SECONDS"))
-    )
-    joined = pays.join(receipts, cond, "full_outer")
-    status = (
-        F.when(F.col("pay_seq").isNotNull() & F.col("receipt_seq").isNotNull(), F.lit(MATCHED))
-        .when(F.col("pay_seq").isNotNull(), F.lit(UNMATCHED_PAY))
-        .otherwise(F.lit(UNMATCHED_RECEIPT))
-    )
-    tagged = joined.select(
-        status.alias("status"),
-        F.coalesce("pay_tx", "receipt_tx").alias("tx_id"),
-        "pay_seq",
-        "order_id",
-        "pay_ts",
-        "receipt_seq",
-        "pay_channel",
-        "receipt_ts",
-    )
-    run_until_caught_up(tagged.writeStream.outputMode("append").foreachBatch(out.write), paths.checkpoint)
-    return out.read(spark)
+    landed = {}
+    for table in ("order_events", "receipts"):
+        stream = read_table_stream(spark, tables_dir, table, max_files_per_trigger).withColumnRenamed("ts", "t")
+        rows = land_events(stream, paths.table(table), f"{paths.checkpoint}/{table}")
+        landed[table] = distinct_deliveries(rows)
+    pays, receipts = reconcile.payments(landed["order_events"]), reconcile.receipts_of(landed["receipts"])
+    return reconcile.reconcile(pays, receipts, lower, upper)
 
 
-ORDER_OUTPUT = "order_id bigint, status string, create_t bigint, pay_t bigint"
-ORDER_STATE = "create_t bigint, pay_t bigint, last_seq bigint"
-
+def order_status_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    paths: StreamPaths | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Four-way outcome of each order, revised when its counterpart arrives late.
 
-def _order_outcomes(timeout: int, grace: int):
-    def outcome(create_t, pay_t) -> str:
-        if create_t is not None and pay_t is not None:
-            return orders.PAID if pay_t < create_t + timeout else orders.PAID_LATE
-        return orders.TIMEOUT if create_t is not None else orders.PAY_WITHOUT_CREATE
+    Each micro-batch stores the first create and the first pay per order. Minima merge in any
+    order and ignore copies, so the job keeps no state and no event is too late.
+    """
+    paths = paths or StreamPaths.fresh(spark, "order_status")
+    log = AppendLog(paths.table("first_events"), "order_id bigint, event_type string, t bigint")
+    stream = read_table_stream(spark, tables_dir, "order_events", max_files_per_trigger)
 
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        create_t, pay_t, last_seq = state.get if state.exists else (None, None, -(2**63))
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame([{"order_id": key[0], "status": outcome(create_t, pay_t), "create_t": create_t, "pay_t": pay_t}])
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows[rows["seq"] > last_seq]
-        creates, pays = rows.loc[rows["event_type"] == "create", "t"], rows.loc[rows["event_type"] == "pay", "t"]
-        if len(creates):
-            create_t = int(min(creates.min(), create_t)) if create_t is not None else int(creates.min())
-        if len(pays):
-            pay_t = int(min(pays.min(), pay_t)) if pay_t is not None else int(pays.min())
-        last_seq = int(max(rows["seq"].max(), last_seq)) if len(rows) else last_seq
-        state.update((create_t, pay_t, last_seq))
-        # Decide when both sides are known; otherwise wait for the counterpart until a timer.
-        deadline = (create_t + timeout + grace) if create_t is not None else (pay_t + grace)
-        if create_t is not None and pay_t is not None:
-            deadline = min(create_t, pay_t) + grace
-        state.setTimeoutTimestamp(int(deadline) * 1000)
-        return
-        yield
+    def store(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch.groupBy("order_id", "event_type").agg(F.min("ts").alias("t")), batch_id)
 
-    return step
+    run_until_caught_up(orders.order_events_only(stream).writeStream.foreachBatch(store), paths.checkpoint)
+    return orders.order_status(log.read(spark))
 
 
-def order_status_stream(
+def order_timeout_stream(
     spark: SparkSession,
     tables_dir: str,
     paths: StreamPaths | None = None,
     max_files_per_trigger: int | None = None,
-    timeout: int = 900,
-    grace: int = 600,
-    delay: str = "2 seconds",
 ) -> DataFrame:
-    """Four-way order outcome over a stream, decided by event-time timers with a grace period.
+    """Creates matched to their next pay: paid at once, and timed out when event time passes the limit.
 
-    Each order keeps its first create and first pay. An order is decided when the watermark passes
-    its deadline: ``create + timeout + grace`` with only a create (``timeout`` unless a pay came in
-    time or late), ``pay + grace`` with only a pay (``pay_without_create`` unless a create came), or
-    ``grace`` after the earlier side once both are known. Outcomes equal :func:`order_status` for
-    orders whose counterpart arrives within the grace period. Returns ``order_id, status,
-    create_ts, pay_ts``.
+    A create without a pay is left out while the latest event is less than the limit after it.
     """
-    paths = paths or StreamPaths.fresh(spark, "order_status")
-    out = AppendLog(paths.table("outcomes"), "order_id bigint, status string, create_ts timestamp, pay_ts timestamp")
-    stream = read_table_stream(spark, tables_dir, "order_events", max_files_per_trigger)
-    ev = (
-        orders.order_events_only(stream)
-        .select("order_id", "event_type", F.col("ts").alias("t"), "seq", seconds_to_ts("ts").alias("event_time"))
-        .withWatermark("event_time", delay)
-    )
-    decided = ev.groupBy("order_id").applyInPandasWithState(
-        _order_outcomes(timeout, grace), ORDER_OUTPUT, ORDER_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    shaped = decided.select("order_id", "status", seconds_to_ts("create_t").alias("create_ts"), seconds_to_ts("pay_t").alias("pay_ts"))
-    run_until_caught_up(shaped.writeStream.outputMode("append").foreachBatch(out.write), paths.checkpoint)
-    return out.read(spark)
+    paths = paths or StreamPaths.fresh(spark, "order_timeout")
+    stream = read_table_stream(spark, tables_dir, "order_events", max_files_per_trigger).withColumnRenamed("ts", "t")
+    stored = land_events(stream, paths.table("events"), paths.checkpoint)
+    latest = stored.agg(F.timestamp_seconds(F.max("t"))).first()[0]
+    found = orders.order_timeout(distinct_deliveries(stored))
+    return found.where((F.col("status") == orders.PAID) | (F.col("result_ts") <= F.lit(latest)))

@@ -29,15 +29,6 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def _batch_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("batch_id=")]
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -83,9 +74,6 @@ class KeyedLog:
         if where is not None:
             log = log.filter(where)
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        if before is None and len(_batch_dirs(spark, self.path)) == 1:
-            # One batch holds each key once, so its change set is the table.
-            return log.select(*self.keys, *values)
         if not values:
             return log.select(*self.keys).distinct()
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
@@ -119,3 +107,14 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
     """Run a stream until all available input is processed, then stop (resumable from ``checkpoint``)."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
+
+
+def land_events(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append a stream's rows to a table of its own, and return all rows that it has so far.
+
+    A replayed micro-batch replaces its rows. Results derived from the table don't depend on the
+    sizes of micro-batches, on the order of files or on how late an event arrives.
+    """
+    log = AppendLog(path, stream.schema)
+    run_until_caught_up(stream.writeStream.foreachBatch(log.write), checkpoint)
+    return log.read(stream.sparkSession)

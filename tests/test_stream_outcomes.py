@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import clickstream, orders, payments
+from eventide.operators.orders import TIMEOUT
+from eventide.plans import clickstream, logins, orders, payments
+from eventide.sources.tables import read_table_stream
 from eventide.streaming import clickstream as streams
+from eventide.streaming import events
 from eventide.streaming import payments as payment_streams
 from eventide.streaming.clickstream import StreamPaths
-from tests.support import duck, rows
+from tests.support import assert_same, duck, rows
 from tests.test_streams import PARTS, stage_tables
 
 
@@ -30,28 +37,48 @@ def test_changelog_replays_to_final_ranking(spark, data_root, tmp_path):
     assert rows(net.drop("n").toPandas()) == rows(want)
 
 
-def test_order_status_stream_agrees_with_batch(spark, data_root, tmp_path):
-    src = f"{data_root}/sf0.001"
-    staged = str(tmp_path / "tables")
+JOBS = {
+    "order status": (payment_streams.order_status_stream, orders.ORDER_STATUS_SQL, ["order_events"]),
+    "reconciliation": (payment_streams.tx_reconcile_stream, payments.TX_RECONCILE_SQL, ["order_events", "receipts"]),
+    "login pairs": (events.login_fail_pairs_stream, logins.LOGIN_FAIL_PAIRS_ARRIVAL_ORDER_SQL, ["login_events"]),
+    "login sequences": (events.login_fail_sequence_stream, logins.LOGIN_FAIL_SEQUENCE_SQL, ["login_events"]),
+    "ad clicks": (events.ad_click_stream, events.AD_CLICK_STREAM_SQL, ["ad_clicks"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_late_files_and_restarts_change_nothing(spark, data_root, tmp_path, name):
+    """20 micro-batches with the latest arrivals first, and a stop after half of them."""
+    job, sql, tables = JOBS[name]
+    src, staged = f"{data_root}/odd", str(tmp_path / "tables")
     paths = StreamPaths(str(tmp_path / "job"))
-    stage_tables(src, staged, ["order_events"], upto=PARTS)
-    got = payment_streams.order_status_stream(spark, staged, paths=paths, max_files_per_trigger=1)
-    batch = orders.order_status(spark, src)
-    joined = got.alias("s").join(batch.alias("b"), "order_id", "left")
-    assert got.count() == got.select("order_id").distinct().count()
-    assert joined.filter(~F.col("s.status").eqNullSafe(F.col("b.status"))).count() == 0
-    assert got.select("status").distinct().count() == 4
-    assert got.count() >= 0.95 * batch.count()
+    for half in (range(10), range(10, 20)):
+        for table in tables:
+            rows = pq.read_table(f"{src}/{table}.parquet").sort_by([("seq", "descending")])
+            os.makedirs(f"{staged}/{table}.parquet", exist_ok=True)
+            step = -(-rows.num_rows // 20)
+            for i in half:
+                path = f"{staged}/{table}.parquet/part-{i:03d}.parquet"
+                pq.write_table(rows.slice(i * step, step), path)
+                os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        found = job(spark, staged, paths=paths, max_files_per_trigger=1)
+    assert_same(found.toPandas(), duck(src).execute(sql).df())
+    if name == "ad clicks":
+        numbered = "SELECT user_id, ad_id, seq, row_number() OVER (PARTITION BY user_id, ad_id, (ts + 28800) // 86400 ORDER BY seq) n"
+        wanted = duck(src).execute(f"SELECT seq FROM ({numbered} FROM (SELECT DISTINCT * FROM ad_clicks)) WHERE n = 101").fetchall()
+        warned = events.ad_click_warnings(spark, paths).select("warn_seq").collect()
+        assert sorted(map(tuple, warned)) == sorted(wanted) != []
 
 
-def test_reconcile_stream_matches_are_batch_matches(spark, data_root, tmp_path):
+def test_orders_wait_until_their_limit_has_passed(spark, data_root, tmp_path):
     src = f"{data_root}/sf0.001"
-    staged = str(tmp_path / "tables")
-    paths = StreamPaths(str(tmp_path / "job"))
-    stage_tables(src, staged, ["order_events", "receipts"], upto=PARTS)
-    got = payment_streams.tx_reconcile_stream(spark, staged, paths=paths, max_files_per_trigger=1)
-    batch = payments.tx_reconcile(spark, src)
-    key = ["status", "pay_seq", "receipt_seq"]
-    extra = got.select(key).exceptAll(batch.select(key))
-    assert extra.filter(F.col("status") == "matched").count() == 0
-    assert got.filter(F.col("status") == "matched").count() > 0.9 * batch.filter(F.col("status") == "matched").count()
+    found = payment_streams.order_timeout_stream(spark, src, paths=StreamPaths(str(tmp_path / "job")))
+    found, whole = set(map(tuple, found.collect())), set(map(tuple, orders.order_timeout(spark, src).collect()))
+    assert found < whole
+    assert {status for _, _, status, *_ in whole - found} == {TIMEOUT}
+    assert len(whole - found) < 0.1 * len(found)
+
+
+def test_missing_tables_fail(spark, tmp_path):
+    with pytest.raises(Exception, match="(?i)exist"):
+        read_table_stream(spark, str(tmp_path), "login_events")
