@@ -8,7 +8,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.orders import TIMEOUT
 from eventide.plans import clickstream, logins, orders, payments
 from eventide.sources.tables import read_table_stream
 from eventide.streaming import clickstream as streams
@@ -70,13 +69,12 @@ def test_late_files_and_restarts_change_nothing(spark, data_root, tmp_path, name
         assert sorted(map(tuple, warned)) == sorted(wanted) != []
 
 
-def test_orders_wait_until_their_limit_has_passed(spark, data_root, tmp_path):
-    src = f"{data_root}/sf0.001"
-    found = payment_streams.order_timeout_stream(spark, src, paths=StreamPaths(str(tmp_path / "job")))
-    found, whole = set(map(tuple, found.collect())), set(map(tuple, orders.order_timeout(spark, src).collect()))
-    assert found < whole
-    assert {status for _, _, status, *_ in whole - found} == {TIMEOUT}
-    assert len(whole - found) < 0.1 * len(found)
+def test_orders_wait_until_their_limit_has_passed(spark, tmp_path):
+    rows = [(1, "create", None, 0, 1), (2, "create", None, 600, 2), (3, "create", None, 700, 3), (3, "pay", "x", 1000, 4)]
+    schema = "order_id long, event_type string, tx_id string, ts long, seq long"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/order_events.parquet")
+    found = payment_streams.order_timeout_stream(spark, str(tmp_path), paths=StreamPaths(f"{tmp_path}/job"))
+    assert sorted((row.order_id, row.status) for row in found.collect()) == [(1, "timeout"), (3, "paid")]
 
 
 def test_missing_tables_fail(spark, tmp_path):
