@@ -60,11 +60,12 @@ def _features(texts: list[str | None], buckets: int) -> Iterator[tuple[np.ndarra
 
 
 def sample_per_language(
-    labelled: DataFrame, most: int, text: str = "text", language: str = "lang", key: str = "doc_id"
+    labelled: DataFrame, most: int, languages: int, text: str = "text", language: str = "lang", key: str = "doc_id"
 ) -> DataFrame:
-    """About `most` documents of each language, chosen by a hash of their key."""
+    """About `most` documents of each of the largest `languages`, chosen by a hash of their key."""
     named = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     sizes = named.groupBy(F.col(language).alias("_language")).agg(F.count("*").alias("_size"))
+    sizes = F.broadcast(sizes.orderBy(F.desc("_size"), "_language").limit(languages))
     chance = F.pmod(F.xxhash64(F.col(key), F.lit(7)), F.lit(1_000_003)) / F.lit(1_000_003)
     return named.join(
         sizes, (F.col(language) == F.col("_language")) & (chance * F.col("_size") < most)
@@ -102,12 +103,10 @@ def fit_languages(
                     ["language", "bucket", "n"],
                 )
 
-    sample = sample_per_language(labelled, documents_per_language, text, language, key)
+    sample = sample_per_language(labelled, documents_per_language, languages, text, language, key)
     counts = sample.mapInArrow(count, "language string, bucket long, n long")
     counts = counts.groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    top = counts.groupBy("language").agg(F.sum("n").alias("n"))
-    top = top.orderBy(F.desc("n"), "language").limit(languages).select("language")
-    found = counts.join(top, "language").toPandas()
+    found = counts.toPandas()
     names = sorted(found["language"].unique())
     table = np.full((buckets, len(names)), smoothing)
     table[found["bucket"], np.searchsorted(names, found["language"])] += found["n"]
