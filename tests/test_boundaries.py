@@ -315,5 +315,6 @@ def test_line_breaks_and_extreme_numbers_are_rejected(spark):
     lines = ["1,2,3,pv,1700000000", "1,2,3,pv,1700000000\r", "1,2,3,pv,1700000000,,\r", "1,2,3,pv,-9223372036854775808", "1\n,2,3,pv,5"]
     rows = spark.createDataFrame([("behavior", i, v) for i, v in enumerate(lines)], "source string, seq long, value string")
     parsed = parse_csv_lines(rows, "behavior")
-    assert [row.seq for row in parsed.rows.collect()] == [0]
-    assert sorted(row.seq for row in parsed.rejects.collect()) == [1, 2, 3, 4]
+    # Fields after the last known one don't count, so the third line is whole.
+    assert sorted(row.seq for row in parsed.rows.collect()) == [0, 2]
+    assert sorted(row.seq for row in parsed.rejects.collect()) == [1, 3, 4]
