@@ -52,7 +52,7 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
 def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     """A byte-level tokenizer whose merges are those that the ranks imply."""
     characters = byte_characters()
-    spell = lambda token: "".join(characters[b] for b in token)
+    spell = lambda token: "".join(characters[b] for b in token)
     longer = sorted((t for t in ranks if len(t) > 1), key=ranks.__getitem__)
     merges = [tuple(map(spell, _last_merge(token, ranks))) for token in longer]
     vocabulary = {spell(token): rank for token, rank in ranks.items()}

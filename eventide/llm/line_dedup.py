@@ -62,7 +62,7 @@ def _near_an_earlier_line(lines: DataFrame) -> DataFrame:
     Texts are shuffled once, by their code. Only keys, codes and the candidates' texts move after.
     """
     distinct = lines.groupBy("code").agg(F.min(F.struct("number", "line")).alias("own"))
-    keys = lambda make, name: distinct.select(
+    keys = lambda make, name: distinct.select(
         F.col("code").alias(name), F.explode(make(F.col("own.line"))).alias("key")
     )
     pairs = keys(index_keys, "a").join(keys(probe_keys, "b"), "key").where("a != b")

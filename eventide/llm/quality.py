@@ -33,13 +33,13 @@ def _repeated_words(words: Column) -> Column:
     """Number of words that lie in 5-word windows found at least twice in the text."""
     count = F.size(words) - SHINGLE + 1
     hashed = F.transform(words, lambda word: F.xxhash64(word))
-    window = lambda codes: F.transform(
+    window = lambda codes: F.transform(
         F.sequence(F.lit(0), count - 1),
         lambda i: F.xxhash64(*[F.get(codes, i + k) for k in range(SHINGLE)]),
     )
 
     def starts(pairs: Column) -> Column:
-        same = lambda i, j: F.coalesce(F.get(pairs, i)["code"] == F.get(pairs, j)["code"], F.lit(False))
+        same = lambda i, j: F.coalesce(F.get(pairs, i)["code"] == F.get(pairs, j)["code"], F.lit(False))
         twice = F.filter(
             F.sequence(F.lit(0), F.size(pairs) - 1), lambda i: same(i, i - 1) | same(i, i + 1)
         )
@@ -67,10 +67,10 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
         spaced = F.replace(spaced, F.lit(chr(code)), F.lit(" "))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     words = F.array_remove(F.split(spaced, " "), "")
-    of_words = lambda words: F.struct(
+    of_words = lambda words: F.struct(
         F.size(words).alias("n_words"), _repeated_words(words).alias("n_repeat_words")
     )
-    of_lines = lambda lines: F.struct(
+    of_lines = lambda lines: F.struct(
         F.size(lines).alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
     )

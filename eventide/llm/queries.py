@@ -114,7 +114,7 @@ def licence_wording(spark: SparkSession, tables: str) -> DataFrame:
     base = F.col("base")
 
     def labels(matches: Column) -> Column:
-        name = lambda m: F.regexp_replace(m["template"], "^phrase/|/.*$", "")
+        name = lambda m: F.regexp_replace(m["template"], "^phrase/|/.*$", "")
         return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, name))), ",")
 
     return found.withColumn("base", is_phrase).select(

@@ -40,7 +40,7 @@ def build_dictionary(samples: list[bytes]) -> bytes:
 
 def _record(page: int | None, url: str | None, payload: bytes | None, size: int, digest: str, first: int | None, row: int) -> bytes:
     """A WARC record. A revisit has no payload, and repeats that of the page `first`."""
-    name = lambda key: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{key}/{digest}')}>"
+    name = lambda key: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{key}/{digest}')}>"
     head = {
         "WARC-Type": "response" if payload is not None else "revisit",
         "WARC-Record-ID": name(row),
