@@ -1,8 +1,9 @@
 """Line de-duplication: find lines that are equal to an earlier line up to a few edits.
 
-If two lines are within `EDITS` edits and one is cut into EDITS + 1 segments, some segment stands
-unchanged in the other, near its own place. Segments are index keys, and the substrings that can
-match them are probes, so that only lines with a common key are compared.
+Of three separate segments of a line, two edits leave one unchanged. In a line within two edits it
+stands at the start, at the end, or in the middle, moved by one character at most. Segments are
+index keys, and the substrings that can match them are probes, so that only lines with a common key
+are compared.
 """
 
 from __future__ import annotations
@@ -11,41 +12,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EDITS = 2
+LENGTHS = 4
 LEAST_CHARACTERS = 20
 
 
-def _segment(length: Column, number: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of a segment of a line; later segments take the remainder."""
-    size = F.floor(length / (EDITS + 1)).cast("int")
-    longer = F.greatest(F.lit(0), length % (EDITS + 1) - (EDITS + 1 - number))
-    extra = (F.lit(number) >= EDITS + 1 - length % (EDITS + 1)).cast("int")
-    return size * number + longer + 1, size + extra
+def _least_length(length: Column) -> Column:
+    """Least length of the class of lengths that share their segment size."""
+    return length - length % LENGTHS
 
 
-def _key(line: Column, length: Column, number: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length, F.lit(number), F.substring(line, start, size))
+def segment_keys(line: Column) -> Column:
+    """Structs of `key` and `size`: the segments of a line, then the places where it may hold others'.
 
-
-def index_keys(line: Column) -> Column:
-    """A key for each segment of the line."""
+    `size` is the length of the line, and negative for keys that only probe. A line probes those that
+    are as long or up to EDITS shorter. Equally long lines probe each other, so it is enough to look
+    for a middle segment at its own place and one character further on.
+    """
     length = F.char_length(line)
-    return F.array(*[_key(line, length, i, *_segment(length, i)) for i in range(EDITS + 1)])
-
 
-def probe_keys(line: Column) -> Column:
-    """Keys of lines that are as long or up to EDITS shorter and may be within EDITS edits.
+    def keys(least: Column, size: Column, shifts: tuple[int, ...]) -> list[Column]:
+        width = F.floor(least / 3).cast("int")
+        starts = [(1, width + 1 + shift) for shift in shifts]
+        if 0 in shifts:
+            starts += [(0, F.lit(1)), (2, length - width + 1)]
+        return [
+            F.struct(F.xxhash64(least, F.lit(i), F.substring(line, start, width)).alias("key"), size.alias("size"))
+            for i, start in starts
+        ]
 
-    Of the places where segment i can match, only those count that leave i edits at most before it
-    and EDITS - i after it; another segment finds the other pairs.
-    """
-    length = F.char_length(line)
-    keys = []
-    for shorter in range(EDITS + 1):
-        for i in range(EDITS + 1):
-            start, size = _segment(length - shorter, i)
-            low, high = max(-i, shorter - (EDITS - i)), min(i, shorter + (EDITS - i))
-            keys += [_key(line, length - shorter, i, start + shift, size) for shift in range(low, high + 1)]
-    return F.array(*keys)
+    own, shorter = _least_length(length), _least_length(length - EDITS)
+    probes = F.array(*keys(own, -length, (1,)))
+    others = F.when(shorter < own, F.array(*keys(shorter, -length, (0, 1)))).otherwise(F.array())
+    return F.concat(F.array(*keys(own, length, (0,))), probes, others)
 
 
 def _lines(numbered: DataFrame) -> DataFrame:
@@ -62,11 +60,13 @@ def _near_an_earlier_line(lines: DataFrame) -> DataFrame:
     Texts are shuffled once, by their code. Only keys, codes and the candidates' texts move after.
     """
     distinct = lines.groupBy("code").agg(F.min(F.struct("number", "line")).alias("own"))
-    keys = lambda make, name: distinct.select(
-        F.col("code").alias(name), F.explode(make(F.col("own.line"))).alias("key")
-    )
-    pairs = keys(index_keys, "a").join(keys(probe_keys, "b"), "key").where("a != b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    keys = distinct.select("code", F.inline(segment_keys(F.col("own.line"))))
+    # One condition on both sides, and the same columns, so that Spark shuffles the keys once.
+    shorter = F.abs("probe.size") - F.col("segment.size")
+    pairs = keys.alias("segment").join(keys.alias("probe"), F.col("segment.key") == F.col("probe.key"))
+    pairs = pairs.where(shorter.between(0, EDITS) & (F.col("segment.code") != F.col("probe.code")))
+    ends = [F.col("segment.code"), F.col("probe.code")]
+    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
     for side in ("a", "b"):
         texts = distinct.select(F.col("code").alias(side), F.col("own").alias(f"line_{side}"))
         pairs = pairs.join(texts, side)

@@ -59,7 +59,7 @@ def edits(a: str, b: str) -> int:
 LINE = "a made-up line of text number 0123456789"
 
 
-@pytest.mark.parametrize("length", [20, 21, 22, 40])
+@pytest.mark.parametrize("length", [20, 21, 22, 23, 24, 25, 40])
 def test_every_line_within_two_edits_is_found(spark, length):
     line = (LINE * 2)[:length]
     variants = {line}
