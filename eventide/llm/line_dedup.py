@@ -46,6 +46,15 @@ def segment_keys(line: Column) -> Column:
     return F.concat(F.array(*keys(own, length, (0,))), probes, others)
 
 
+def letter_parities(line: Column) -> Column:
+    """32 bits that tell which characters, by their code modulo 32, occur an odd number of times.
+
+    An insertion or deletion changes one bit, and a substitution two at most.
+    """
+    bit = lambda letter: F.call_function("shiftleft", F.lit(1), F.ascii(letter) % 32)
+    return F.aggregate(F.split(line, ""), F.lit(0), lambda bits, letter: bits.bitwiseXOR(bit(letter)))
+
+
 def _lines(numbered: DataFrame) -> DataFrame:
     """Lines that are long enough to compare, with a number that rises in the order of the table."""
     lines = numbered.select("_row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -60,11 +69,14 @@ def _near_an_earlier_line(lines: DataFrame) -> DataFrame:
     Texts are shuffled once, by their code. Only keys, codes and the candidates' texts move after.
     """
     distinct = lines.groupBy("code").agg(F.min(F.struct("number", "line")).alias("own"))
-    keys = distinct.select("code", F.inline(segment_keys(F.col("own.line"))))
+    measured = distinct.select("code", "own.line", letter_parities(F.col("own.line")).alias("parities"))
+    keys = measured.select("code", "parities", F.inline(segment_keys(F.col("line"))))
     # One condition on both sides, and the same columns, so that Spark shuffles the keys once.
     shorter = F.abs("probe.size") - F.col("segment.size")
     pairs = keys.alias("segment").join(keys.alias("probe"), F.col("segment.key") == F.col("probe.key"))
-    pairs = pairs.where(shorter.between(0, EDITS) & (F.col("segment.code") != F.col("probe.code")))
+    changed = F.bit_count(F.col("segment.parities").bitwiseXOR(F.col("probe.parities")))
+    pairs = pairs.where(shorter.between(0, EDITS) & (changed <= 2 * EDITS))
+    pairs = pairs.where(F.col("segment.code") != F.col("probe.code"))
     ends = [F.col("segment.code"), F.col("probe.code")]
     pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
     for side in ("a", "b"):
