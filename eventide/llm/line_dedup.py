@@ -49,10 +49,12 @@ def segment_keys(line: Column) -> Column:
 def letter_parities(line: Column) -> Column:
     """32 bits that tell which characters, by their code modulo 32, occur an odd number of times.
 
-    An insertion or deletion changes one bit, and a substitution two at most.
+    An insertion or deletion changes one bit, and a substitution two at most. The bits stand in a
+    bigint, as the last one would be the sign of an int, which counts as 33 bits.
     """
-    bit = lambda letter: F.call_function("shiftleft", F.lit(1), F.ascii(letter) % 32)
-    return F.aggregate(F.split(line, ""), F.lit(0), lambda bits, letter: bits.bitwiseXOR(bit(letter)))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    bit = lambda letter: F.call_function("shiftleft", one, F.ascii(letter) % 32)
+    return F.aggregate(F.split(line, ""), none, lambda bits, letter: bits.bitwiseXOR(bit(letter)))
 
 
 def _lines(numbered: DataFrame) -> DataFrame:

@@ -80,6 +80,13 @@ def test_every_line_within_two_edits_is_found(spark, length):
         assert row.repeated == ([0] if earlier else [])
 
 
+@pytest.mark.parametrize("letter", ["?", "_", "ß", "п"])
+def test_lines_that_differ_by_any_letter_are_found(spark, letter):
+    docs = spark.createDataFrame([(0, LINE), (1, LINE + letter)], "doc_id long, text string")
+    found = line_dedup.mark_repeated_lines(docs.coalesce(1)).collect()
+    assert {row.doc_id: row.repeated for row in found} == {0: [], 1: [0]}
+
+
 def test_lines_are_cut_and_copies_stay_whole(spark):
     banner = "Accept all cookies to read on, dear reader."
     own = [prose(i, 12).replace("\n", " ").strip() for i in range(12)]
