@@ -31,6 +31,12 @@ def test_chains_rise_and_pay_for_gaps():
     assert sorted(a for chain in chains for a in chain) == sorted([*line, (25, 900), (300, 303), (5, 50)])
 
 
+def test_a_long_match_does_not_hide_later_ones():
+    long = [(i, i) for i in range(0, 293, 8)]
+    later = [(i, i) for i in range(350, 490, 20)]
+    assert sorted(passages.best_chains([*long, *later])) == [long, later]
+
+
 def test_alignment_counts_equal_words():
     own, other = np.arange(60), np.arange(100, 170)
     other[5:65] = own
