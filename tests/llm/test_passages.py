@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pytest
 
 from eventide.llm import passages, queries
 from tests.llm.conftest import near, prose
@@ -23,6 +26,29 @@ def test_planted_passages_are_found(spark):
         assert row.matched <= min(len(a), len(b)) and 40 <= max(len(a), len(b)) <= 62
 
 
+@pytest.mark.parametrize("changed", [5, 10, 15])
+def test_edited_passages_are_found(spark, changed):
+    """Passages of 60 words in made-up texts, of which some percent of the words are replaced.
+
+    All that have a seed's length of unchanged words must be found.
+    """
+    source, rows, expected = random.Random(changed), [], set()
+    for i in range(100):
+        words = prose(2000 + i, 60).split()
+        edited = list(words)
+        places = sorted(source.sample(range(60), 60 * changed // 100))
+        for at in places:
+            edited[at] = f"edit{at}"
+        if max(np.diff([-1, *places, 60])) > passages.SEED_WORDS:
+            expected.add((1000 + i, i))
+        for key, passage in ((i, words), (1000 + i, edited)):
+            rows.append((key, " ".join([prose(5000 + key, 50), *passage, prose(9000 + key, 50)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).sortWithinPartitions("doc_id")
+    found = {(row.doc_id, row.other) for row in passages.find_repeated_passages(docs).collect()}
+    assert expected <= found <= {(1000 + i, i) for i in range(100)}
+    assert len(expected) > 75
+
+
 def test_chains_rise_and_pay_for_gaps():
     line = [(10 * i, 10 * i + 3) for i in range(6)]
     chains = passages.best_chains([*line, (25, 900), (300, 303), (5, 50)])
