@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm import byte_pair, decontamination, line_dedup, quality, shingle_join
 from eventide.llm.queries import RANKS
-from eventide.streaming.tables import new_job_dir
+from eventide.streaming.tables import new_job_dir, store_numbered
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -37,8 +37,9 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of similar ones."""
-    others = shingle_join.link_similar_documents(docs).where("not first").select(F.col("row").alias("_row"))
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = store_numbered(docs, "_row", "documents")
+    linked = shingle_join.link_similar_documents(numbered, number="_row")
+    others = linked.where("not first").select(F.col("row").alias("_row"))
     return numbered.join(others, "_row", "left_anti").drop("_row")
 
 

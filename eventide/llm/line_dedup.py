@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.streaming.tables import store_numbered
+
 EDITS = 2
 LENGTHS = 4
 LEAST_CHARACTERS = 20
@@ -60,7 +62,7 @@ def letter_parities(line: Column) -> Column:
 def _lines(numbered: DataFrame) -> DataFrame:
     """Lines that are long enough to compare, with a number that rises in the order of the table."""
     lines = numbered.select("_row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("number", F.monotonically_increasing_id())
+    lines = lines.withColumn("number", F.struct("_row", "at"))
     lines = lines.where((F.char_length("line") >= LEAST_CHARACTERS) & (F.trim("line") != ""))
     return lines.withColumn("code", F.xxhash64("line"))
 
@@ -102,7 +104,7 @@ def _repeated(numbered: DataFrame) -> DataFrame:
 
 def _marked(docs: DataFrame, text: str) -> DataFrame:
     """Add `_size`, the number of lines, and `_repeated`, the places of repeated ones."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered = store_numbered(docs, "_row", "lines")
     places = _repeated(numbered.select("_row", F.col(text).alias("text")))
     size = F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(text, "\n")))
     joined = numbered.withColumn("_size", size.cast("long")).join(places, "_row", "left").drop("_row")
@@ -115,8 +117,7 @@ def mark_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     Lines end at line breaks, and whole texts are read. A line is repeated if an earlier line of the
     table, in the same text or another, is at most EDITS characters away by insertions, deletions
     and substitutions. Blank lines and lines of fewer than LEAST_CHARACTERS characters never count.
-    Null texts have no lines. Columns named like the new ones are replaced. `docs` must give its
-    rows in the same order whenever it is read, as stored tables do.
+    Null texts have no lines. Columns named like the new ones are replaced.
     """
     marked = _marked(docs.drop("n_lines", "repeated"), text)
     return marked.withColumnsRenamed({"_size": "n_lines", "_repeated": "repeated"})

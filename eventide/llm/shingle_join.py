@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.components import connected_components
 from eventide.llm.words import WHITE_SPACE, Words, byte_codes, mix, slices, split_words, windows
-from eventide.streaming.tables import new_job_dir
+from eventide.streaming.tables import new_job_dir, store_numbered
 
 SHINGLE = 5
 #: Signatures of a document for each size band, as far as its number of parts allows. Of these, a
@@ -221,7 +221,7 @@ def _verified_links(rows: DataFrame, signed: DataFrame, groups: DataFrame, perce
 
 
 def link_similar_documents(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80
+    docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80, number: str | None = None
 ) -> DataFrame:
     """Group documents whose sets of 5-word shingles are similar, directly or through others.
 
@@ -229,14 +229,17 @@ def link_similar_documents(
     are linked if their Jaccard similarity is at least `percent` percent (80 or more). Returns, for
     each row of `docs`, `row` (its number in the table), the key, `size` (of its set), `component`
     (the smallest key that it is linked with, itself included) and `first` (whether the row has the
-    lowest number of its component). Documents without words are linked with nothing. `docs` must give its rows
-    in the same order whenever it is read, as stored tables do.
+    lowest number of its component). Documents without words are linked with nothing. `number`
+    names a stored column of unique row numbers; without it, the rows are numbered and stored first.
     """
     if percent < 80:
         raise ValueError("signatures are laid out for a similarity of 80 percent or more")
     spark, path = docs.sparkSession, new_job_dir(docs.sparkSession, "shingles")
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    columns = [F.col(key).alias("key"), F.col(text).alias("text")]
+    if number is None:
+        rows = store_numbered(docs.select(columns), "row", "documents")
+    else:
+        rows = docs.select(*columns, F.col(number).alias("row"))
     _signed(rows).write.parquet(path)
     signed = spark.read.parquet(path)
     links = _verified_links(rows, signed, _candidate_groups(signed), percent)

@@ -29,6 +29,17 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def store_numbered(rows: DataFrame, number: str, job: str) -> DataFrame:
+    """Write rows once below the checkpoint root, with a rising number in the column `number`.
+
+    Numbers made in each scan depend on how Spark splits the files, which changes with the number
+    of cores. Stored ones stay with their rows.
+    """
+    path = new_job_dir(rows.sparkSession, job)
+    rows.withColumn(number, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -8,7 +8,7 @@ import numpy as np
 
 import corpus_pipeline
 from eventide.llm import byte_pair, queries
-from tests.llm.conftest import BENCHMARK, document_rows
+from tests.llm.conftest import BENCHMARK, document_rows, near, prose
 
 
 def test_stages_keep_columns_and_take_effect(spark, corpus, tmp_path):
@@ -34,6 +34,23 @@ def test_stages_keep_columns_and_take_effect(spark, corpus, tmp_path):
     assert hit and not hit & set(seen["benchmark decontamination"])
 
 
+def test_row_numbers_do_not_depend_on_file_splits(spark, tmp_path):
+    """The files of made-up texts are split otherwise between the call and the reading of its result."""
+    base = prose(1, 120)
+    texts = [prose(10 + i, 120) if i % 4 else near(base, i, 1) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.repartition(8).write.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        found = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+        kept = [row.doc_id for row in found.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(kept) == 31
+    assert sum(key % 4 == 0 for key in kept) == 1
+
+
 def test_result_decodes_to_text(spark, corpus):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], queries.RANKS)
     rows = corpus_pipeline.run(spark, corpus).collect()
