@@ -60,10 +60,10 @@ def letter_parities(line: Column) -> Column:
 
 
 def _lines(numbered: DataFrame) -> DataFrame:
-    """Lines that are long enough to compare, with a number that rises in the order of the table."""
+    """Lines that are not blank, with a number that rises in the order of the table."""
     lines = numbered.select("_row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     lines = lines.withColumn("number", F.struct("_row", "at"))
-    lines = lines.where((F.char_length("line") >= LEAST_CHARACTERS) & (F.trim("line") != ""))
+    lines = lines.where(F.col("line").rlike(r"[^ \t-\r]"))
     return lines.withColumn("code", F.xxhash64("line"))
 
 
@@ -91,21 +91,21 @@ def _near_an_earlier_line(lines: DataFrame) -> DataFrame:
     return near.select(later.alias("code")).distinct()
 
 
-def _repeated(numbered: DataFrame) -> DataFrame:
-    """For each row with repeated lines, their places in ascending order."""
-    lines = _lines(numbered)
+def _repeated(numbered: DataFrame, least: int) -> DataFrame:
+    """For each row with repeated lines of `least` characters or more, their places in ascending order."""
+    lines = _lines(numbered).where(F.char_length("line") >= least)
     first = lines.groupBy("code").agg(F.min("number").alias("first"), F.count("*").alias("n"))
-    near = _near_an_earlier_line(lines).withColumn("near", F.lit(True))
+    near = _near_an_earlier_line(lines.where(F.char_length("line") >= LEAST_CHARACTERS)).withColumn("near", F.lit(True))
     wanted = first.join(near, "code", "left").where("n > 1 or near")
     found = lines.select("_row", "at", "number", "code").join(wanted, "code")
     found = found.where("near or number != first")
     return found.groupBy("_row").agg(F.sort_array(F.collect_list("at")).alias("_repeated"))
 
 
-def _marked(docs: DataFrame, text: str) -> DataFrame:
+def _marked(docs: DataFrame, text: str, least: int = 1) -> DataFrame:
     """Add `_size`, the number of lines, and `_repeated`, the places of repeated ones."""
     numbered = store_numbered(docs, "_row", "lines")
-    places = _repeated(numbered.select("_row", F.col(text).alias("text")))
+    places = _repeated(numbered.select("_row", F.col(text).alias("text")), least)
     size = F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(text, "\n")))
     joined = numbered.withColumn("_size", size.cast("long")).join(places, "_row", "left").drop("_row")
     return joined.withColumn("_repeated", F.coalesce("_repeated", F.array().cast("array<int>")))
@@ -116,7 +116,8 @@ def mark_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Lines end at line breaks, and whole texts are read. A line is repeated if an earlier line of the
     table, in the same text or another, is at most EDITS characters away by insertions, deletions
-    and substitutions. Blank lines and lines of fewer than LEAST_CHARACTERS characters never count.
+    and substitutions. Lines of fewer than LEAST_CHARACTERS characters must be equal, as a few edits
+    make another word of them. Blank lines never count.
     Null texts have no lines. Columns named like the new ones are replaced.
     """
     marked = _marked(docs.drop("n_lines", "repeated"), text)
@@ -126,6 +127,8 @@ def mark_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, text: str = "text", copied: float = 0.5) -> DataFrame:
     """Cut repeated lines out of texts, and keep all rows and columns.
 
+    Lines of fewer than LEAST_CHARACTERS characters stay, as they often repeat in good text.
+
     A text whose lines are repeated by more than the share `copied` is a copy of other documents
     rather than a text with boilerplate. It stays whole, for document-level de-duplication to judge.
     """
@@ -133,4 +136,4 @@ def remove_repeated_lines(docs: DataFrame, text: str = "text", copied: float = 0
     cut = F.transform(F.array(F.split(text, "\n")), lambda lines: F.transform(kept, lambda at: F.get(lines, at)))
     some = (F.size("_repeated") > 0) & (F.size("_repeated") <= copied * F.col("_size"))
     shorter = F.when(some, F.array_join(cut[0], "\n")).otherwise(F.col(text))
-    return _marked(docs, text).withColumn(text, shorter).select(docs.columns)
+    return _marked(docs, text, LEAST_CHARACTERS).withColumn(text, shorter).select(docs.columns)

@@ -87,6 +87,13 @@ def test_lines_that_differ_by_any_letter_are_found(spark, letter):
     assert {row.doc_id: row.repeated for row in found} == {0: [], 1: [0]}
 
 
+def test_short_lines_repeat_only_exactly(spark):
+    rows = [(0, "Read more\n\n \t\nHome"), (1, "Read more\n\n \t\nHose\nHome")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = line_dedup.mark_repeated_lines(docs).collect()
+    assert {row.doc_id: row.repeated for row in found} == {0: [], 1: [0, 4]}
+
+
 def test_lines_are_cut_and_copies_stay_whole(spark):
     banner = "Accept all cookies to read on, dear reader."
     own = [prose(i, 12).replace("\n", " ").strip() for i in range(12)]
