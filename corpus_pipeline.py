@@ -31,16 +31,26 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut boilerplate lines that earlier documents have, and keep every document."""
-    return _counted(line_dedup.remove_repeated_lines(docs))
+    """Cut boilerplate lines that earlier documents have, and keep every document.
+
+    Near-duplicates stay whole, so that the next stage finds them.
+    """
+    numbered = store_numbered(docs, "_number", "documents")
+    linked = shingle_join.link_similar_documents(numbered, number="_number").select("row", "component")
+    groups = linked.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
+    alike = linked.join(groups, "component").select(F.col("row").alias("_number"), F.lit(True).alias("_alike"))
+    marked = numbered.join(alike, "_number", "left").withColumn("_alike", F.coalesce("_alike", F.lit(False)))
+    cut = line_dedup.remove_repeated_lines(marked, copied=1.0, whole="_alike")
+    return _counted(cut.select(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of similar ones."""
+    """Keep one document of each group of similar ones, and cut the repeated lines that it still has."""
     numbered = store_numbered(docs, "_row", "documents")
     linked = shingle_join.link_similar_documents(numbered, number="_row")
     others = linked.where("not first").select(F.col("row").alias("_row"))
-    return numbered.join(others, "_row", "left_anti").drop("_row")
+    kept = numbered.join(others, "_row", "left_anti").drop("_row")
+    return _counted(line_dedup.remove_repeated_lines(kept, copied=1.0))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -124,16 +124,20 @@ def mark_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     return marked.withColumnsRenamed({"_size": "n_lines", "_repeated": "repeated"})
 
 
-def remove_repeated_lines(docs: DataFrame, text: str = "text", copied: float = 0.5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, text: str = "text", copied: float = 0.5, whole: str | None = None) -> DataFrame:
     """Cut repeated lines out of texts, and keep all rows and columns.
 
     Lines of fewer than LEAST_CHARACTERS characters stay, as they often repeat in good text.
 
     A text whose lines are repeated by more than the share `copied` is a copy of other documents
     rather than a text with boilerplate. It stays whole, for document-level de-duplication to judge.
+    So do texts that would have no words left, and those for which the column `whole` is true.
     """
     kept = F.array_except(F.sequence(F.lit(0), F.col("_size").cast("int") - 1), "_repeated")
     cut = F.transform(F.array(F.split(text, "\n")), lambda lines: F.transform(kept, lambda at: F.get(lines, at)))
     some = (F.size("_repeated") > 0) & (F.size("_repeated") <= copied * F.col("_size"))
-    shorter = F.when(some, F.array_join(cut[0], "\n")).otherwise(F.col(text))
+    if whole is not None:
+        some = some & ~F.col(whole)
+    left = F.array_join(cut[0], "\n")
+    shorter = F.when(some & left.rlike(r"[^ \t-\r]"), left).otherwise(F.col(text))
     return _marked(docs, text, LEAST_CHARACTERS).withColumn(text, shorter).select(docs.columns)

@@ -34,6 +34,19 @@ def test_stages_keep_columns_and_take_effect(spark, corpus, tmp_path):
     assert hit and not hit & set(seen["benchmark decontamination"])
 
 
+def test_pages_of_mostly_boilerplate_are_cut(spark):
+    """Made-up pages with the same three lines; the last one is a copy of the one before it."""
+    banner = [prose(50 + i, 12).replace("\n", " ").strip() for i in range(3)]
+    own = [prose(60 + i, 20).replace("\n", " ").strip() for i in range(3)]
+    texts = ["\n".join([*banner, line]) for line in own]
+    rows = list(enumerate([*texts, texts[-1]]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs, "")
+    assert {row.doc_id: row.text for row in cut.collect()} == {0: texts[0], 1: own[1], 2: texts[2], 3: texts[2]}
+    kept = corpus_pipeline.drop_near_duplicates(spark, cut.coalesce(1).sortWithinPartitions("doc_id"), "")
+    assert {row.doc_id: row.text for row in kept.collect()} == {0: texts[0], 1: own[1], 2: own[2]}
+
+
 def test_row_numbers_do_not_depend_on_file_splits(spark, tmp_path):
     """The files of made-up texts are split otherwise between the call and the reading of its result."""
     base = prose(1, 120)
