@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_pair, decontamination, language_id, licences, line_dedup, passages, quality, shingle_join, warc
+from eventide.llm import byte_pair, decontamination, language_id, licences, line_dedup, passages, quality, shingle_join, token_files, warc
 from eventide.streaming.tables import new_job_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER, END_OF_DOCUMENT = "byte_bpe_50k.json", 2
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -127,3 +128,12 @@ def licence_wording(spark: SparkSession, tables: str) -> DataFrame:
         labels(F.col("matches")).alias("labels"),
         F.coalesce(F.try_divide(licences.covered_words(), "n_words"), F.lit(0.0)).alias("score"),
     )
+
+
+def stored_token_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the token ids of all documents to files, and look every document up in them."""
+    docs, folder = _table(spark, tables, "documents"), new_job_dir(spark, "token-files")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    token_files.write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT)
+    found = token_files.read_token_files(spark, folder, docs)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
