@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_pair, decontamination, language_id, licences, line_dedup, passages, quality, shingle_join, token_files, warc
+from eventide.llm import byte_pair, decontamination, language_id, licences, line_dedup, passages, phrases, quality, shingle_join, token_files, warc
 from eventide.streaming.tables import new_job_dir
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -137,3 +137,8 @@ def stored_token_ids(spark: SparkSession, tables: str) -> DataFrame:
     token_files.write_token_files(docs, folder, tokenizer, END_OF_DOCUMENT)
     found = token_files.read_token_files(spark, folder, docs)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def firm_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stick together most firmly."""
+    return phrases.find_phrases(_table(spark, tables, "documents"))
