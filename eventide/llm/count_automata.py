@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 LONGEST = 3
 
@@ -41,38 +42,50 @@ def spread(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - (ends - sizes), sizes)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order, their summed counts, and for each key its number among them."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
+def _summed(node: np.ndarray, label: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of node and label in order, their summed counts, and for each pair its number among them."""
+    width, places = (np.uint64(max(int(n), 1).bit_length()) for n in (label.max(initial=0), len(label)))
+    keys = node.astype(np.uint64) << width | label.astype(np.uint64)
+    if int(keys.max(initial=0)).bit_length() + int(places) <= 64:
+        # Plain sorting is much faster than finding an order, so the places are sorted along.
+        keys = np.sort(keys << places | np.arange(len(keys), dtype=np.uint64))
+        order = (keys & ((np.uint64(1) << places) - np.uint64(1))).astype(np.int64)
+        keys >>= places
+    else:
+        order = np.argsort(keys)
+        keys = keys[order]
     new = np.ones(len(keys), dtype=bool)
-    new[1:] = ordered[1:] != ordered[:-1]
+    new[1:] = keys[1:] != keys[:-1]
     first = np.flatnonzero(new)
     number = np.empty(len(keys), dtype=np.int64)
     number[order] = np.cumsum(new) - 1
     sums = np.add.reduceat(counts[order], first) if len(first) else counts[:0]
-    return ordered[first], sums, number
+    keys = keys[first]
+    return (keys >> width).astype(np.int64), (keys & ((np.uint64(1) << width) - np.uint64(1))).astype(np.int64), sums, number
 
 
 def build_automata(labels: pa.Array, phrases: list[Phrases], parts: np.ndarray) -> dict[int, Automaton]:
-    """Sum equal phrases and build an automaton for each part.
+    """Sort the phrases, sum equal ones and build an automaton for each part.
 
     `phrases` holds those of one, two and three words. `parts` has a number for each of them, in one
     array; phrases with the same first two words must be in the same part.
     """
+    order = pc.sort_indices(labels).to_numpy()
+    rank = np.empty(len(labels), dtype=np.int64)
+    rank[order] = np.arange(len(labels))
+    labels = labels.take(pa.array(order))
     length = np.repeat(np.arange(1, LONGEST + 1), [len(p.group) for p in phrases])
     count = np.concatenate([p.count for p in phrases])
-    node, label, parent, weight = parts.astype(np.uint64), [], [], []
+    node, label, parent, weight = parts, [], [], []
     chosen = np.arange(len(length))
     for depth in range(LONGEST + 1):
         column = np.concatenate([p.words[depth - 1] if depth else p.group for p in phrases[max(depth - 1, 0) :]])
         own = np.where(length[chosen] == max(depth, 1), count[chosen], 0)
-        keys, sums, number = _summed(node << np.uint64(32) | column.astype(np.uint64), own)
-        parent.append((keys >> np.uint64(32)).astype(np.int64))
-        label.append((keys & np.uint64(0xFFFFFFFF)).astype(np.int64))
-        weight.append(sums)
+        above, labelled, sums, number = _summed(node, rank[column], own)
+        for columns, values in ((parent, above), (label, labelled), (weight, sums)):
+            columns.append(values)
         further = length[chosen] > max(depth, 1) if depth else slice(None)
-        chosen, node = chosen[further], number[further].astype(np.uint64)
+        chosen, node = chosen[further], number[further]
     found = {}
     begin = [np.flatnonzero(np.diff(parent[0], prepend=-1))]
     for depth in range(1, LONGEST + 1):
@@ -163,18 +176,19 @@ def compose(automaton: Automaton, labels: pa.Array, group: np.ndarray, words: np
 
 
 def to_bytes(automaton: Automaton) -> bytes:
-    """Arrays one after another, each with as few bytes a number as it needs."""
-    text = automaton.labels.cast(pa.large_binary())
-    sizes = np.fromiter((len(label) for label in text.to_pylist()), dtype=np.int64, count=len(text))
+    """Arrays one after another, each with as few bytes a number as it needs, compressed. Sorted labels compress well."""
+    _, offsets, text = automaton.labels.buffers()
+    offsets = np.frombuffer(offsets, dtype=np.int64, count=len(automaton.labels) + 1)
     out = []
-    columns = [sizes, *(column for columns in automaton[1:] for column in columns)]
-    for column in columns:
+    for column in (np.diff(offsets), *(column for columns in automaton[1:] for column in columns)):
         kind = np.min_scalar_type(int(column.max(initial=0)))
         out += [struct.pack("<BQ", kind.itemsize, len(column)), column.astype(kind).tobytes()]
-    return b"".join([*out, *text.to_pylist()])
+    out.append(text.to_pybytes()[: offsets[-1]] if text else b"")
+    return zstandard.compress(b"".join(out), 1)
 
 
 def from_bytes(data: bytes) -> Automaton:
+    data = zstandard.decompress(data)
     at, columns = 0, []
     for _ in range(1 + 4 * (LONGEST + 1)):
         width, size = struct.unpack_from("<BQ", data, at)

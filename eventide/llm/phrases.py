@@ -22,7 +22,7 @@ from eventide.llm.words import mix, slices, split_words, text_bytes
 from eventide.streaming.tables import new_job_dir
 
 #: Bytes of text that a task counts at a time, and the most ranges that an automaton is cut into at once.
-TEXT_BYTES, MOST_RANGES = 8 << 20, 256
+TEXT_BYTES, MOST_RANGES = 5 << 20, 256
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STOPS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -105,10 +105,10 @@ def unite_counts(docs: DataFrame, text: str, group: str, least: int) -> tuple[Da
 
         number = bytes_held = 0
         for batch in batches:
-            for part in slices(batch, "text", TEXT_BYTES // 2):
+            for part in slices(batch, "text", TEXT_BYTES // 4):
                 held.append(part)
                 bytes_held += part.column("text").nbytes
-                if bytes_held >= TEXT_BYTES // 2:
+                if bytes_held >= TEXT_BYTES * 3 // 4:
                     yield from cut()
                     held, bytes_held, number = [], 0, number + 1
         if held:
