@@ -49,7 +49,7 @@ def _summed(node: np.ndarray, label: np.ndarray, counts: np.ndarray) -> tuple[np
     if int(keys.max(initial=0)).bit_length() + int(places) <= 64:
         # Plain sorting is much faster than finding an order, so the places are sorted along.
         keys = np.sort(keys << places | np.arange(len(keys), dtype=np.uint64))
-        order = (keys & ((np.uint64(1) << places) - np.uint64(1))).astype(np.int64)
+        order = (keys & ((np.uint64(1) << places) - np.uint64(1))).astype(np.int32)
         keys >>= places
     else:
         order = np.argsort(keys)
@@ -57,9 +57,9 @@ def _summed(node: np.ndarray, label: np.ndarray, counts: np.ndarray) -> tuple[np
     new = np.ones(len(keys), dtype=bool)
     new[1:] = keys[1:] != keys[:-1]
     first = np.flatnonzero(new)
-    number = np.empty(len(keys), dtype=np.int64)
-    number[order] = np.cumsum(new) - 1
-    sums = np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+    number = np.empty(len(keys), dtype=np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    sums = np.add.reduceat(counts[order], first, dtype=np.int64) if len(first) else np.empty(0, dtype=np.int64)
     keys = keys[first]
     return (keys >> width).astype(np.int64), (keys & ((np.uint64(1) << width) - np.uint64(1))).astype(np.int64), sums, number
 
@@ -71,16 +71,16 @@ def build_automata(labels: pa.Array, phrases: list[Phrases], parts: np.ndarray)
     array; phrases with the same first two words must be in the same part.
     """
     order = pc.sort_indices(labels).to_numpy()
-    rank = np.empty(len(labels), dtype=np.int64)
+    rank = np.empty(len(labels), dtype=np.int32)
     rank[order] = np.arange(len(labels))
     labels = labels.take(pa.array(order))
-    length = np.repeat(np.arange(1, LONGEST + 1), [len(p.group) for p in phrases])
+    length = np.repeat(np.arange(1, LONGEST + 1, dtype=np.int8), [len(p.group) for p in phrases])
     count = np.concatenate([p.count for p in phrases])
     node, label, parent, weight = parts, [], [], []
-    chosen = np.arange(len(length))
+    chosen = np.arange(len(length), dtype=np.int32)
     for depth in range(LONGEST + 1):
         column = np.concatenate([p.words[depth - 1] if depth else p.group for p in phrases[max(depth - 1, 0) :]])
-        own = np.where(length[chosen] == max(depth, 1), count[chosen], 0)
+        own = count[chosen] * (length[chosen] == max(depth, 1))
         above, labelled, sums, number = _summed(node, rank[column], own)
         for columns, values in ((parent, above), (label, labelled), (weight, sums)):
             columns.append(values)
@@ -192,7 +192,7 @@ def from_bytes(data: bytes) -> Automaton:
     at, columns = 0, []
     for _ in range(1 + 4 * (LONGEST + 1)):
         width, size = struct.unpack_from("<BQ", data, at)
-        columns.append(np.frombuffer(data, dtype=f"<u{width}", count=size, offset=at + 9).astype(np.int64))
+        columns.append(np.frombuffer(data, dtype=f"<u{width}", count=size, offset=at + 9).astype(np.int32 if width < 4 else np.int64))
         at += 9 + width * size
     offsets = pa.py_buffer(np.concatenate([[0], np.cumsum(columns[0])]))
     labels = pa.Array.from_buffers(pa.large_string(), len(columns[0]), [None, offsets, pa.py_buffer(data[at:])])

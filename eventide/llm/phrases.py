@@ -22,7 +22,7 @@ from eventide.llm.words import mix, slices, split_words, text_bytes
 from eventide.streaming.tables import new_job_dir
 
 #: Bytes of text that a task counts at a time, and the most ranges that an automaton is cut into at once.
-TEXT_BYTES, MOST_RANGES = 5 << 20, 256
+TEXT_BYTES, MOST_RANGES = 4 << 20, 512
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STOPS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -44,12 +44,12 @@ def count_words(texts: pa.Array, groups: pa.Array) -> tuple[pa.Array, list[Phras
     offsets = np.append((np.cumsum(inside) - inside)[begin], np.count_nonzero(inside)).astype(np.int64)
     words = pa.Array.from_buffers(pa.large_string(), len(begin), [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[inside]])])
     words, groups = words.dictionary_encode(), groups.cast(pa.large_string()).dictionary_encode()
-    word = words.indices.to_numpy().astype(np.int64)
-    group = groups.indices.to_numpy()[text].astype(np.int64) + len(words.dictionary)
+    word = words.indices.to_numpy()
+    group = groups.indices.to_numpy()[text] + np.int32(len(words.dictionary))
     joined = (stops[1:] == stops[:-1]) & (text[1:] == text[:-1])
     two = np.flatnonzero(joined)
     three = np.flatnonzero(joined[1:] & joined[:-1])
-    ones = np.ones(len(word), dtype=np.int64)
+    ones = np.ones(len(word), dtype=np.int8)
     found = [Phrases(group[at], tuple(word[at + k] for k in range(n + 1)), ones[at]) for n, at in enumerate((np.arange(len(word)), two, three))]
     return pa.concat_arrays([words.dictionary, groups.dictionary]), found
 
@@ -149,7 +149,7 @@ def _cuts(automaton: Automaton, ranges: int) -> Iterator[pa.RecordBatch]:
                 "group": labels.take(pa.array(phrases.group)),
                 "phrase": spell(phrases.words),
                 "size": pa.array(np.full(len(phrases.group), len(phrases.words), dtype=np.int32)),
-                "a": pa.array(phrases.count),
+                "a": pa.array(phrases.count.astype(np.int64)),
                 "cut": pa.array(np.full(len(phrases.group), cut, dtype=np.int32)),
                 "first": spell(first),
                 "first_range": pa.array(_ranges(labels, first, ranges)),
