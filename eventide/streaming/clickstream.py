@@ -1,26 +1,26 @@
 """Streaming clickstream jobs: hourly views and visitors, per-item window counts and hot items.
 
-Each job reads ``user_behavior`` as a stream and keeps a keyed result table current. Aggregates
-run in Spark's state store with update output, so every micro-batch emits the new totals of the
-keys it touched, and those are upserted into the result table. No watermark is set: late rows
-always count, as in the batch jobs; state then grows with the number of windows and keys, and
-the de-duplication state with the number of distinct ``seq`` (bounded in practice by passing a
-``dedup_horizon`` that drops re-deliveries only within that event-time delay).
+Each job reads ``user_behavior`` as a stream and keeps a result table current. Aggregates run in Spark's
+state store with update output, so every micro-batch emits the new totals of the keys it touched, and
+those are upserted into a table that is cut by time (see :mod:`eventide.streaming.part_tables`). No
+watermark is set: late rows always count, as in the batch jobs; state then grows with the number of
+windows and keys, and the de-duplication state with the number of distinct ``seq``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import seconds_to_ts, window_index_range
+from eventide.functions.time import floor_div, seconds_to_ts, window_index_range
 from eventide.operators import ranking, visitors
 from eventide.sources.tables import read_table_stream
-from eventide.streaming.tables import AppendLog, KeyedLog, new_job_dir, run_until_caught_up
+from eventide.streaming.part_tables import PART, PartTable
+from eventide.streaming.tables import AppendLog, new_job_dir, run_until_caught_up
 
-HOUR, FIVE_MINUTES = 3600, 300
+DAY, HOUR, FIVE_MINUTES = 86400, 3600, 300
 
 
 @dataclass(frozen=True)
@@ -41,16 +41,24 @@ class StreamPaths:
         return StreamPaths(new_job_dir(spark, job))
 
 
-def stream_views(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def stream_views(stream: DataFrame) -> DataFrame:
     """Page views (behaviour exactly ``pv``) of a ``user_behavior`` stream, one per ``seq``."""
-    v = stream.filter(F.col("behavior") == F.lit("pv")).select("seq", "user_id", "item_id", F.col("ts").alias("t"))
-    if dedup_horizon:
-        v = v.withColumn("_et", seconds_to_ts("t")).withWatermark("_et", dedup_horizon)
-        return v.dropDuplicatesWithinWatermark(["seq"]).drop("_et")
-    return v.dropDuplicates(["seq"])
+    views = stream.filter(F.col("behavior") == F.lit("pv"))
+    return views.select("seq", "user_id", "item_id", F.col("ts").alias("t")).dropDuplicates(["seq"])
 
 
-HOURLY_COUNTS = "window_end timestamp, cnt bigint"
+def _part_of_window(seconds: int) -> Column:
+    return floor_div(F.unix_seconds("window_end"), seconds)
+
+
+def _keep_current(totals: DataFrame, table: PartTable, keys: list[str], checkpoint: str, seconds: int) -> DataFrame:
+    """Upsert the new totals of each micro-batch into a table cut by ``seconds``, and return the table."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch.withColumn(PART, _part_of_window(seconds)), keys, batch_id)
+
+    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+    return table.read().drop(PART)
 
 
 def hourly_page_views_stream(
@@ -58,11 +66,10 @@ def hourly_page_views_stream(
 ) -> DataFrame:
     """Hourly page views kept current by a stream: ``window_end, cnt``."""
     paths = paths or StreamPaths.fresh(spark, "hourly_page_views")
-    out = KeyedLog(paths.table("result"), ["window_end"], HOURLY_COUNTS)
+    table = PartTable(spark, paths.table("result"), "window_end timestamp, cnt bigint")
     views = stream_views(read_table_stream(spark, tables_dir, "user_behavior", max_files_per_trigger))
     counts = views.groupBy(visitors.hour_end("t").alias("window_end")).agg(F.count(F.lit(1)).alias("cnt"))
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(out.write), paths.checkpoint)
-    return out.read(spark)
+    return _keep_current(counts, table, ["window_end"], paths.checkpoint, DAY)
 
 
 def hourly_unique_visitors_stream(
@@ -74,7 +81,7 @@ def hourly_unique_visitors_stream(
     micro-batch is not counted twice.
     """
     paths = paths or StreamPaths.fresh(spark, "hourly_unique_visitors")
-    out = KeyedLog(paths.table("result"), ["window_end"], "window_end timestamp, uv bigint")
+    table = PartTable(spark, paths.table("result"), "window_end timestamp, uv bigint")
     stream = read_table_stream(spark, tables_dir, "user_behavior", max_files_per_trigger)
     pairs = (
         stream.filter(F.col("behavior") == F.lit("pv"))
@@ -82,8 +89,7 @@ def hourly_unique_visitors_stream(
         .dropDuplicates(["window_end", "user_id"])
     )
     counts = pairs.groupBy("window_end").agg(F.count(F.lit(1)).alias("uv"))
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(out.write), paths.checkpoint)
-    return out.read(spark)
+    return _keep_current(counts, table, ["window_end"], paths.checkpoint, DAY)
 
 
 ITEM_COUNTS = "window_end timestamp, item_id bigint, cnt bigint"
@@ -101,13 +107,11 @@ def _item_window_counts(views: DataFrame, size: int = HOUR, slide: int = FIVE_MI
 def item_view_counts_upsert(
     spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Per-item sliding-window view counts upserted by ``(window_end, item_id)``."""
+    """Per-item sliding-window view counts upserted by ``(window_end, item_id)``, in parts of an hour."""
     paths = paths or StreamPaths.fresh(spark, "item_view_counts")
-    out = KeyedLog(paths.table("counts"), ["window_end", "item_id"], ITEM_COUNTS)
+    table = PartTable(spark, paths.table("counts"), ITEM_COUNTS)
     views = stream_views(read_table_stream(spark, tables_dir, "user_behavior", max_files_per_trigger))
-    counts = _item_window_counts(views)
-    run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(out.write), paths.checkpoint)
-    return out.read(spark)
+    return _keep_current(_item_window_counts(views), table, ["window_end", "item_id"], paths.checkpoint, HOUR)
 
 
 CHANGES = "batch_id bigint, is_add boolean, window_end timestamp, rank int, item_id bigint, cnt bigint"
@@ -119,32 +123,27 @@ def _run_hot_items(
     paths: StreamPaths,
     max_files_per_trigger: int | None,
     n: int,
-) -> tuple[KeyedLog, AppendLog]:
-    counts_log = KeyedLog(paths.table("counts"), ["window_end", "item_id"], ITEM_COUNTS)
-    ranks_log = KeyedLog(paths.table("rankings"), ["window_end", "rank"], RANKS)
-    changes = AppendLog(paths.table("changelog"), CHANGES)
+    changes: AppendLog | None = None,
+) -> PartTable:
+    """Keep counts and rankings in parts of an hour; a micro-batch ranks the hours that it touches again."""
+    counts = PartTable(spark, paths.table("counts"), ITEM_COUNTS)
+    ranks = PartTable(spark, paths.table("rankings"), RANKS)
     views = stream_views(read_table_stream(spark, tables_dir, "user_behavior", max_files_per_trigger))
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        counts_log.write(changed, batch_id)
-        touched = changed.select("window_end").distinct().persist()
-        current = counts_log.read(spark).join(touched, "window_end", "left_semi")
-        ranked = ranking.top_n_by_count(current, "window_end", "item_id", n).select("window_end", "rank", "item_id", "cnt")
-        ranks_log.write(ranked, batch_id)
-        old = ranks_log.read(spark, before=batch_id).join(touched, "window_end", "left_semi")
-        new = ranks_log.read(spark, where=F.col("batch_id") == F.lit(batch_id))
-        diff = new.exceptAll(old).withColumn("is_add", F.lit(True)).unionByName(
-            old.exceptAll(new).withColumn("is_add", F.lit(False))
-        )
-        changes.write(diff.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        touched.unpersist()
-        changed.unpersist()
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        hours = counts.upsert(batch.withColumn(PART, _part_of_window(HOUR)), ["window_end", "item_id"], batch_id)
+        ranked = ranking.top_n_by_count(counts.read(hours), "window_end", "item_id", n)
+        ranks.replace(ranked, hours, batch_id)
+        if changes:
+            old, new = ranks.read(hours, before=batch_id), ranks.read(hours)
+            added = new.exceptAll(old).withColumn("is_add", F.lit(True))
+            diff = added.unionByName(old.exceptAll(new).withColumn("is_add", F.lit(False)))
+            changes.write(diff.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     run_until_caught_up(
         _item_window_counts(views).writeStream.outputMode("update").foreachBatch(publish), paths.checkpoint
     )
-    return ranks_log, changes
+    return ranks
 
 
 def ranking_changelog(
@@ -156,13 +155,14 @@ def ranking_changelog(
 ) -> DataFrame:
     """Additions and retractions of ranking rows as the streamed top-``n`` ranking changes.
 
-    Each micro-batch compares the new rankings of the windows it touched with their previous
+    Each micro-batch compares the new rankings of the hours it touched with their previous
     rankings: rows only in the new one are added (``is_add`` true), rows only in the old one are
     retracted. Applying the changes in ``batch_id`` order rebuilds the current ranking. Returns
     ``batch_id, is_add, item_id, window_end, cnt, row_num``.
     """
     paths = paths or StreamPaths.fresh(spark, "ranking_changelog")
-    _, changes = _run_hot_items(spark, tables_dir, paths, max_files_per_trigger, n)
+    changes = AppendLog(paths.table("changelog"), CHANGES)
+    _run_hot_items(spark, tables_dir, paths, max_files_per_trigger, n, changes)
     return changes.read(spark).select("batch_id", "is_add", "item_id", "window_end", "cnt", F.col("rank").alias("row_num"))
 
 
@@ -175,13 +175,11 @@ def hot_items_stream(
 ) -> DataFrame:
     """Top ``n`` items per sliding window from the clickstream read as a stream.
 
-    Each micro-batch upserts the touched (window, item) counts, then ranks again only the windows
-    it touched and upserts those rankings by ``(window_end, rank)``. Late rows revise their
-    windows, so the final table equals the batch ranking.
+    Late rows revise their windows, so the final table equals the batch ranking.
     """
     paths = paths or StreamPaths.fresh(spark, "hot_items")
-    ranks_log, _ = _run_hot_items(spark, tables_dir, paths, max_files_per_trigger, n)
-    return ranks_log.read(spark).select("window_end", "rank", "item_id", "cnt")
+    ranks = _run_hot_items(spark, tables_dir, paths, max_files_per_trigger, n)
+    return ranks.read().select("window_end", "rank", "item_id", "cnt")
 
 
 def hourly_unique_visitors_bloom(
@@ -194,27 +192,23 @@ def hourly_unique_visitors_bloom(
 ) -> DataFrame:
     """Hashed hourly visitor counts from one-hash bitmaps, upserted per window end.
 
-    Each micro-batch ORs its views' bits into the stored hour bitmaps (kept as 32,768-bit chunks
-    per hour) and upserts the hours' set-bit counts. OR is idempotent, so a replay changes nothing.
-    Returns ``window_end, uv``.
+    Each micro-batch ORs its views' bits into the stored bitmaps of the hours it touches (kept as
+    32,768-bit chunks) and upserts the hours' set-bit counts. OR is idempotent, so a replay changes
+    nothing. Returns ``window_end, uv``.
     """
     paths = paths or StreamPaths.fresh(spark, "hourly_unique_visitors_bloom")
-    bitmaps = KeyedLog(paths.table("bitmaps"), ["window_end", "chunk"], "window_end timestamp, chunk bigint, bitmap binary")
-    result = KeyedLog(paths.table("result"), ["window_end"], "window_end timestamp, uv bigint")
+    bitmaps = PartTable(spark, paths.table("bitmaps"), "window_end timestamp, chunk bigint, bitmap binary")
+    result = PartTable(spark, paths.table("result"), "window_end timestamp, uv bigint")
     stream = read_table_stream(spark, tables_dir, "user_behavior", max_files_per_trigger)
     views = stream.filter(F.col("behavior") == F.lit("pv")).select("user_id", F.col("ts").alias("t"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        fresh = visitors.hourly_bitmaps(batch, seed=seed, bits=bits).persist()
-        touched = fresh.select("window_end", "chunk")
-        stored = bitmaps.read(spark, before=batch_id).join(touched, ["window_end", "chunk"], "left_semi")
-        merged = stored.unionByName(fresh).groupBy("window_end", "chunk").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
-        bitmaps.write(merged, batch_id)
-        hours = fresh.select("window_end").distinct()
-        current = bitmaps.read(spark).join(hours, "window_end", "left_semi")
-        result.write(visitors.bitmap_counts(current), batch_id)
-        fresh.unpersist()
+        fresh = visitors.hourly_bitmaps(batch, seed=seed, bits=bits).withColumn(PART, _part_of_window(HOUR))
+        hours = bitmaps.merge(
+            fresh, lambda rows: rows.groupBy(PART, "window_end", "chunk").agg(F.bitmap_or_agg("bitmap").alias("bitmap")), batch_id
+        )
+        counts = visitors.bitmap_counts(bitmaps.read(hours))
+        result.upsert(counts.withColumn(PART, _part_of_window(DAY)), ["window_end"], batch_id)
 
     run_until_caught_up(views.writeStream.foreachBatch(publish), paths.checkpoint)
-    return result.read(spark)
-
+    return result.read().drop(PART)

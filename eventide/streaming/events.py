@@ -1,61 +1,23 @@
 """Streaming jobs over app, ad, login and payment events.
 
-Order-dependent jobs store what arrives and derive their results from the stored events, so these
-are the same for any micro-batch sizes, file order and restarts.
+Order-dependent jobs store what arrives, cut by time where a result depends on near events only, and
+derive their results from the stored events of the parts that a micro-batch touches. So results are the
+same for any micro-batch sizes, file order and restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import floor_div
+from eventide.functions.time import floor_div, seconds_to_ts
 from eventide.operators import fraud, logins, reconcile, windows
 from eventide.operators.events import distinct_deliveries
 from eventide.plans import ads
 from eventide.sources.tables import read_table_stream
-from eventide.streaming.clickstream import StreamPaths
-from eventide.streaming.tables import AppendLog, KeyedLog, land_events, run_until_caught_up
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join on ``keys`` where null equals null (a null province or channel is its own group)."""
-    cond: Column | None = None
-    for k in keys:
-        c = F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}"))
-        cond = c if cond is None else cond & c
-    extra = [F.col(f"_r.{c}") for c in right.columns if c not in keys]
-    return left.alias("_l").join(right.alias("_r"), cond, "inner").select("_l.*", *extra)
-
-
-def refresh_sliding_windows(
-    spark: SparkSession,
-    pane_log: AppendLog,
-    touched: DataFrame,
-    keys: list[str],
-    ratio: int,
-) -> DataFrame:
-    """Window counts for the windows that touched panes belong to, from stored pane counts.
-
-    ``pane_log`` holds ``keys, pane, cnt`` deltas (summed over batches). A pane ``p`` lies in the
-    windows ending at indexes ``p + 1 .. p + ratio``; the windows of the touched panes per key are
-    recounted from the panes they cover. Returns ``keys, e, cnt``.
-    """
-    span = touched.groupBy(*keys).agg(F.min("pane").alias("_plo"), F.max("pane").alias("_phi"))
-    panes = pane_log.read(spark).groupBy(*keys, "pane").agg(F.sum("cnt").alias("cnt"))
-    near = _null_safe_join(panes, span, keys).filter(
-        (F.col("pane") >= F.col("_plo") - F.lit(ratio) + 1) & (F.col("pane") <= F.col("_phi") + F.lit(ratio) - 1)
-    )
-    counted = windows.count_index_ranges(
-        near, keys, F.col("pane") + 1, F.col("pane") + F.lit(ratio), weight=F.col("cnt"), method="deltas"
-    )
-    bounded = _null_safe_join(counted, span, keys).filter(
-        (F.col("e") >= F.col("_plo") + 1) & (F.col("e") <= F.col("_phi") + F.lit(ratio))
-    )
-    return bounded.select(*keys, "e", "cnt")
-
-
-CHANNEL_COUNTS = "window_start timestamp, window_end timestamp, channel string, behavior string, cnt bigint"
+from eventide.streaming.clickstream import DAY, HOUR, StreamPaths
+from eventide.streaming.part_tables import PART, PartTable
+from eventide.streaming.tables import AppendLog, land_events, run_until_caught_up
 
 
 def app_channel_counts_stream(
@@ -68,38 +30,28 @@ def app_channel_counts_stream(
 ) -> DataFrame:
     """Marketing counts per channel and behaviour in 1-day windows every 5 s, kept current by a stream.
 
-    The stream keeps one count per 5-second pane; each micro-batch stores its pane changes and
-    recounts only the windows those panes belong to (pane deltas, not 17,280 copies per event).
+    The table holds one count for each 5-second pane, cut by day, and a micro-batch rewrites the days
+    that it touches. An event lies in 17,280 windows, so windows are made when the table is read.
     """
     if size_ms % slide_ms:
         raise ValueError("the window size must be a multiple of the slide")
-    ratio = size_ms // slide_ms
     paths = paths or StreamPaths.fresh(spark, "app_channel_counts")
     keys = ["channel", "behavior"]
-    pane_log = AppendLog(paths.table("panes"), "channel string, behavior string, pane bigint, cnt bigint")
-    result = KeyedLog(paths.table("result"), ["window_end", *keys], CHANNEL_COUNTS)
+    table = PartTable(spark, paths.table("panes"), "channel string, behavior string, pane bigint, cnt bigint")
     stream = read_table_stream(spark, tables_dir, "app_events", max_files_per_trigger)
     kept = stream.filter(~F.coalesce(F.col("behavior") == F.lit("uninstall"), F.lit(False)))
-    panes = kept.select(*keys, floor_div(F.col("ts_ms"), slide_ms).alias("pane"))
+    panes = kept.select(*keys, floor_div("ts_ms", slide_ms).alias("pane"), floor_div("ts_ms", 1000 * DAY).alias(PART))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy(*keys, "pane").agg(F.count(F.lit(1)).alias("cnt")).persist()
-        pane_log.write(delta, batch_id)
-        counted = refresh_sliding_windows(spark, pane_log, delta, keys, ratio)
-        end_ms = F.col("e") * F.lit(slide_ms)
-        result.write(
-            counted.select(
-                F.timestamp_millis(end_ms - F.lit(size_ms)).alias("window_start"),
-                F.timestamp_millis(end_ms).alias("window_end"),
-                *keys,
-                "cnt",
-            ),
-            batch_id,
-        )
-        delta.unpersist()
+        counted = batch.groupBy(PART, *keys, "pane").agg(F.count(F.lit(1)).alias("cnt"))
+        table.merge(counted, lambda rows: rows.groupBy(PART, *keys, "pane").agg(F.sum("cnt").alias("cnt")), batch_id)
 
     run_until_caught_up(panes.writeStream.foreachBatch(publish), paths.checkpoint)
-    return result.read(spark).select("window_start", "window_end", *keys, "cnt")
+    last = F.col("pane") + F.lit(size_ms // slide_ms)
+    counts = windows.count_index_ranges(table.read(), keys, F.col("pane") + 1, last, weight=F.col("cnt"), method="deltas")
+    end = F.col("e") * F.lit(slide_ms)
+    start = F.timestamp_millis(end - F.lit(size_ms))
+    return counts.select(start.alias("window_start"), F.timestamp_millis(end).alias("window_end"), *keys, "cnt")
 
 
 CLICKS = "seq bigint, user_id bigint, ad_id bigint, day date, province string, t bigint"
@@ -119,24 +71,34 @@ def ad_click_stream(
 ) -> DataFrame:
     """Click cap in arrival order, and passing clicks per province in sliding windows.
 
-    Each micro-batch stores at most the first ``max_clicks + 1`` clicks per user, ad and day. The
-    first ones overall are among them, so a click that arrives late takes its place by ``seq``.
-    Returns ``window_end, province, cnt``; :func:`ad_click_warnings` reads the warnings.
+    The job keeps the first ``max_clicks + 1`` clicks per user, ad and day, cut by day. A click that
+    arrives late takes its place by ``seq`` and may push out another one, so each micro-batch counts the
+    passing clicks of the days that it touches again, in 5-second panes. Returns
+    ``window_end, province, cnt`` from these; :func:`ad_click_warnings` reads the warnings.
     """
     paths = paths or StreamPaths.fresh(spark, "ad_click_stream")
-    log = AppendLog(paths.table("clicks"), CLICKS)
+    clicks = PartTable(spark, paths.table("clicks"), CLICKS)
+    panes = PartTable(spark, paths.table("panes"), "province string, pane bigint, cnt bigint")
     stream = read_table_stream(spark, tables_dir, "ad_clicks", max_files_per_trigger).withColumnRenamed("ts", "t")
+    columns = [field.split()[0] for field in CLICKS.split(", ")]
+    stream = fraud.with_day(stream).select(*columns, F.unix_date("day").cast("bigint").alias(PART))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        log.write(first_clicks(batch, max_clicks + 1), batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        keep = lambda rows: first_clicks(rows, max_clicks + 1)
+        days = clicks.merge(keep(batch), keep, batch_id)
+        passed = first_clicks(clicks.read(days), max_clicks)
+        counts = passed.groupBy(PART, "province", floor_div("t", ads.SLIDE).alias("pane")).agg(F.count(F.lit(1)).alias("cnt"))
+        panes.replace(counts, days, batch_id)
 
-    run_until_caught_up(fraud.with_day(stream).writeStream.foreachBatch(store), paths.checkpoint)
-    return ads.province_counts(first_clicks(log.read(spark), max_clicks))
+    run_until_caught_up(stream.writeStream.foreachBatch(publish), paths.checkpoint)
+    last = F.col("pane") + F.lit(ads.SIZE // ads.SLIDE)
+    counts = windows.count_index_ranges(panes.read(), ["province"], F.col("pane") + 1, last, weight=F.col("cnt"), method="deltas")
+    return counts.select(seconds_to_ts(F.col("e") * F.lit(ads.SLIDE)).alias("window_end"), "province", "cnt")
 
 
 def ad_click_warnings(spark: SparkSession, paths: StreamPaths, max_clicks: int = ads.CAP) -> DataFrame:
     """The click past the cap per user, ad and day: ``user_id, ad_id, day, warn_ts, warn_seq``."""
-    clicks = AppendLog(paths.table("clicks"), CLICKS).read(spark).dropDuplicates(["seq"])
+    clicks = PartTable(spark, paths.table("clicks"), CLICKS).read()
     warned = fraud.click_blacklist(clicks, max_clicks, order=("seq",))
     return warned.select("user_id", "ad_id", "day", "warn_ts", "warn_seq")
 
@@ -159,14 +121,57 @@ def login_fail_pairs_stream(
     return logins.login_fail_pairs_arrival_order(_login_events(spark, tables_dir, paths, max_files_per_trigger))
 
 
+ATTEMPT = "user_id bigint, ip string, event_type string, t bigint, seq bigint"
+MATCH = "user_id bigint, first_fail_ts timestamp, last_fail_ts timestamp, first_seq bigint"
+
+
+def _run_login_fail_sequence(
+    spark: SparkSession, tables_dir: str, paths: StreamPaths | None, max_files_per_trigger: int | None
+) -> tuple[PartTable, AppendLog]:
+    """Keep attempts and matches in parts of an hour.
+
+    A match spans under 5 s, so new attempts can complete or break matches of their own hour and of the
+    next one. Only these are judged again, with the attempts of the hour before them.
+    """
+    paths = paths or StreamPaths.fresh(spark, "login_fail_sequence")
+    attempts = PartTable(spark, paths.table("attempts"), ATTEMPT)
+    matches = PartTable(spark, paths.table("matches"), MATCH)
+    changes = AppendLog(paths.table("changes"), f"batch_id bigint, is_add boolean, {MATCH}")
+    stream = read_table_stream(spark, tables_dir, "login_events", max_files_per_trigger).withColumnRenamed("ts", "t")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        touched = attempts.merge(batch.withColumn(PART, floor_div("t", HOUR)), distinct_deliveries, batch_id)
+        again = {hour + after for hour in touched for after in (0, 1)}
+        near = attempts.read(again | {hour - 1 for hour in again}).drop(PART)
+        found = logins.login_fail_sequence(near).withColumn(PART, floor_div(F.unix_seconds("last_fail_ts"), HOUR))
+        matches.replace(found.where(F.col(PART).isin(list(again))), again, batch_id)
+        old, new = matches.read(again, before=batch_id), matches.read(again)
+        added = new.exceptAll(old).withColumn("is_add", F.lit(True))
+        diff = added.unionByName(old.exceptAll(new).withColumn("is_add", F.lit(False)))
+        changes.write(diff.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    run_until_caught_up(stream.writeStream.foreachBatch(publish), paths.checkpoint)
+    return matches, changes
+
+
 def login_fail_sequence_stream(
     spark: SparkSession,
     tables_dir: str,
     paths: StreamPaths | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Three failures in a row within 5 s; a late event can complete a match, or withdraw it."""
-    return logins.login_fail_sequence(_login_events(spark, tables_dir, paths, max_files_per_trigger))
+    """Three failures in a row within 5 s: the matches that stand after all attempts so far."""
+    return _run_login_fail_sequence(spark, tables_dir, paths, max_files_per_trigger)[0].read().drop(PART)
+
+
+def login_fail_sequence_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    paths: StreamPaths | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Each match as its third failure arrives (``is_add``), and each one that a late event breaks, by ``batch_id``."""
+    return _run_login_fail_sequence(spark, tables_dir, paths, max_files_per_trigger)[1].read(spark)
 
 
 def login_fail_bursts_stream(

@@ -9,10 +9,9 @@ a batch reads the parts that it touches and no others, however old the table is.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 PART = "part"
 
@@ -89,10 +88,19 @@ class PartTable:
             files.delete(where, True)
         self._written &= needed
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-        """Replace the stored rows that share their keys with new ones, and add the others."""
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> list[int]:
+        """Add rows to those of their parts and make ``combine`` of both the new content. Returns the parts."""
+        rows = rows.persist()
+        parts = part_numbers(rows)
+        self.replace(combine(self.read(parts, before=batch_id).unionByName(rows)), parts, batch_id)
+        rows.unpersist()
+        return parts
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> list[int]:
+        """Replace the stored rows that share their keys with new ones, and add the others. Returns the parts."""
         rows = rows.persist()
         parts = part_numbers(rows)
         kept = self.read(parts, before=batch_id).join(rows.select(PART, *keys), [PART, *keys], "left_anti")
         self.replace(kept.unionByName(rows), parts, batch_id)
         rows.unpersist()
+        return parts

@@ -1,17 +1,10 @@
-"""Result tables written by streaming jobs, and where they live.
-
-A keyed result table is stored as a change log: each micro-batch writes the rows it changed to its
-own folder ``batch_id=<n>``, replacing that folder if the batch is replayed, so a replay changes
-nothing. The current table is the latest row per key. Writes cost only what the batch changed;
-:meth:`KeyedLog.compact` folds the log into a snapshot when it grows long.
-"""
+"""Logs written by streaming jobs, and where jobs keep their files."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,56 +40,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-class KeyedLog:
-    """A keyed table kept as a per-batch change log (see the module docstring)."""
-
-    def __init__(
-        self, path: str, keys: Sequence[str], schema: T.StructType | str, partition_by: str | None = None
-    ):
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.schema = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-        self.partition_by = partition_by
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace this batch's changes with ``rows`` (idempotent per batch id)."""
-        cols = [f.name for f in self.schema.fields]
-        writer = rows.select(*cols).write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(f"{self.path}/batch_id={batch_id}")
-
-    def changes(self, spark: SparkSession) -> DataFrame:
-        """All change rows with their ``batch_id``."""
-        with_batch = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
-        if not _exists(spark, self.path):
-            return spark.createDataFrame([], with_batch)
-        return spark.read.schema(with_batch).parquet(self.path)
-
-    def read(self, spark: SparkSession, where: Column | None = None, before: int | None = None) -> DataFrame:
-        """The current table: the latest change per key.
-
-        ``where`` keeps only matching change rows; ``before`` reads the table as it stood before
-        that batch, which a batch that rewrites its own change set must use.
-        """
-        log = self.changes(spark)
-        if before is not None:
-            log = log.filter(F.col("batch_id") < F.lit(before))
-        if where is not None:
-            log = log.filter(where)
-        values = [f.name for f in self.schema.fields if f.name not in self.keys]
-        if not values:
-            return log.select(*self.keys).distinct()
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return latest.select(*self.keys, *[F.col("_v")[v].alias(v) for v in values])
-
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Write the current table as the change set of ``batch_id`` (a snapshot for later reads)."""
-        snapshot = f"{self.path}-snapshot-{batch_id}"
-        self.read(spark).write.mode("overwrite").parquet(snapshot)
-        spark.read.parquet(snapshot).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-
-
 class AppendLog:
     """An append-only table written per micro-batch, idempotent per batch id."""
 
