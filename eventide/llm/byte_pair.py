@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -14,15 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
+from eventide.llm.piece_encoder import PieceEncoder
 from eventide.llm.words import slices
 
 PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-#: A space before visible text always begins a token, so texts can be cut there.
-PIECE = re.compile(r" (?=\S)")
-KEPT_PIECES = 150_000
-KEPT_CHARACTERS = 3_000_000
 
 
 def byte_characters() -> list[str]:
@@ -66,52 +62,6 @@ def build_tokenizer(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of pieces seen before."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer = tokenizer
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.characters = 0
-        self.ids: list[np.ndarray] = []
-        self.sizes: list[np.ndarray] = []
-
-    def learn(self, pieces: list[str]) -> None:
-        for low in range(0, len(pieces), 10_000):
-            part = pieces[low : low + 10_000]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
-            self.known.update(zip(part, range(len(self.known), len(self.known) + len(part)), strict=True))
-            self.sizes.append(np.fromiter(map(len, encoded), dtype=np.int64, count=len(part)))
-            self.ids.append(np.fromiter((i for ids in encoded for i in ids), dtype=np.int32))
-        self.characters += sum(map(len, pieces))
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after another, and the offset where those of each text begin."""
-        if len(self.known) > KEPT_PIECES or self.characters > KEPT_CHARACTERS:
-            self.forget()
-        pieces: list[str] = []
-        first = [0]
-        for text in texts:
-            if text:
-                head, *rest = PIECE.split(text)
-                pieces.append(head)
-                pieces.extend([" " + piece for piece in rest])
-            first.append(len(pieces))
-        self.learn(list(set(pieces).difference(self.known)))
-        if not pieces:
-            return np.empty(0, dtype=np.int32), np.zeros(len(first), dtype=np.int64)
-        self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
-        piece = np.fromiter(map(self.known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
-        sizes = self.sizes[0][piece]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        begin = (np.cumsum(self.sizes[0]) - self.sizes[0])[piece]
-        at = np.arange(ends[-1]) + np.repeat(begin - ends[:-1], sizes)
-        return self.ids[0][at], ends[first]
-
-
 @cache
 def _encoder(path: str) -> PieceEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -152,7 +102,7 @@ def encode_texts(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "
         encoder = _encoder(ranks)
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
-                ids, first = encoder.encode(part.column("text").to_pylist())
+                ids, first = encoder.encode(part.column("text"))
                 data, begin = decode_ids(ids, ranks)
                 character = np.cumsum((data & 0xC0) != 0x80) - 1
                 character = character[begin[:-1]]
