@@ -7,7 +7,7 @@ under attack is spread over many window partitions instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div, seconds_to_ts
@@ -104,8 +104,9 @@ def login_fail_bursts(
 
     A failure at ``f`` not in an earlier burst opens a burst over ``[f, f + within]``; a
     non-failure inside it cancels the burst. Failures are cut into segments at non-failures and
-    at gaps over ``within`` (neither can lie inside a burst); each segment is folded in time order
-    to find its bursts, and only a segment's last burst can be cancelled, by the event after it.
+    at gaps over ``within`` (neither can lie inside a burst). Failures are counted per second, and the
+    burst of each second is found block by block (see :func:`_burst_ages`). Only a segment's last burst
+    can be cancelled, by the event after it.
 
     Returns ``user_id, first_fail_ts, last_fail_ts, fail_count``.
     """
@@ -133,47 +134,59 @@ def login_fail_bursts(
     )
     # The event after a failure cancels its burst when it is a non-failure within the horizon.
     cancel_at = F.when(F.col("_nf") == F.lit(False), F.col("_nt"))
-    groups = seg.groupBy("user_id", "_seg").agg(
-        F.array_sort(F.collect_list(F.struct("t", "seq", cancel_at.alias("c")))).alias("_ev")
+    gap = F.when(F.max(F.col("_start").isNotNull()), F.lit(within + 1)).otherwise(F.col("t") - F.min("_pt"))
+    seconds = seg.groupBy("user_id", "_seg", "t").agg(
+        F.count(F.lit(1)).alias("n"), gap.cast("int").alias("gap"), F.max(cancel_at).alias("cancel")
     )
-    init = F.struct(
-        F.lit(None).cast("bigint").alias("o"),
-        F.lit(0).cast("bigint").alias("n"),
-        F.lit(None).cast("bigint").alias("l"),
-        F.lit(None).cast("bigint").alias("c"),
-        F.array().cast("array<struct<f:bigint,l:bigint,n:bigint>>").alias("out"),
+    aged = _burst_ages(seconds, within, bucket_seconds)
+    bursts = aged.groupBy("user_id", "_seg", (F.col("t") - F.col("age")).alias("first")).agg(
+        F.max("t").alias("last"), F.sum("n").alias("n"), F.max("cancel").alias("cancel")
     )
-
-    def step(acc, ev):
-        opens = acc["o"].isNull() | (ev["t"] > acc["o"] + F.lit(within))
-        closed = F.when(
-            acc["o"].isNotNull() & (acc["n"] >= F.lit(min_fails)),
-            F.array_append(acc["out"], F.struct(acc["o"].alias("f"), acc["l"].alias("l"), acc["n"].alias("n"))),
-        ).otherwise(acc["out"])
-        return F.when(
-            opens,
-            F.struct(ev["t"].alias("o"), F.lit(1).cast("bigint").alias("n"), ev["t"].alias("l"), ev["c"].alias("c"), closed.alias("out")),
-        ).otherwise(
-            F.struct(
-                acc["o"].alias("o"),
-                (acc["n"] + 1).alias("n"),
-                ev["t"].alias("l"),
-                ev["c"].alias("c"),
-                acc["out"].alias("out"),
-            )
-        )
-
-    def finish(acc):
-        cancelled = acc["c"].isNotNull() & (acc["c"] <= acc["o"] + F.lit(within))
-        return F.when(
-            (acc["n"] >= F.lit(min_fails)) & ~cancelled,
-            F.array_append(acc["out"], F.struct(acc["o"].alias("f"), acc["l"].alias("l"), acc["n"].alias("n"))),
-        ).otherwise(acc["out"])
-
-    bursts = groups.select("user_id", F.explode(F.aggregate("_ev", init, step, finish)).alias("_b"))
-    return bursts.select(
+    cancelled = F.coalesce(F.col("cancel") <= F.col("first") + F.lit(within), F.lit(False))
+    return bursts.filter((F.col("n") >= F.lit(min_fails)) & ~cancelled).select(
         "user_id",
-        seconds_to_ts("_b.f").alias("first_fail_ts"),
-        seconds_to_ts("_b.l").alias("last_fail_ts"),
-        F.col("_b.n").alias("fail_count"),
+        seconds_to_ts("first").alias("first_fail_ts"),
+        seconds_to_ts("last").alias("last_fail_ts"),
+        F.col("n").alias("fail_count"),
+    )
+
+
+def _burst_ages(seconds: DataFrame, within: int, block_seconds: int) -> DataFrame:
+    """Add ``age``: how many seconds ago the burst that holds a failure was opened.
+
+    The age follows from that of the failure before it and the ``gap`` between them, so the failures of
+    a block of time turn each possible age at its start into one at its end. These maps are chained over
+    blocks, and over blocks of blocks, before the ages inside a block are worked out. No array is longer
+    than a block, or than a run of failures has blocks of ``block_seconds ** 2`` seconds.
+    """
+    key = ["user_id", "_seg"]
+    following = lambda age, gap: F.when(age + gap <= F.lit(within), age + gap).otherwise(F.lit(0))
+    ages = F.sequence(F.lit(0), F.lit(within))
+    after_all = lambda steps, step: F.transform(ages, lambda age: F.aggregate(steps, age, step))
+
+    def through(maps: str):
+        return after_all(F.col(maps), lambda age, block: F.get(block["ends"], age))
+
+    def before_each(steps: str, entry: Column, step) -> Column:
+        """The age before and after each step, from the age at the start."""
+        begin = F.array(entry)
+        return F.aggregate(steps, begin, lambda held, s: F.array_append(held, step(F.element_at(held, -1), s)))
+
+    inside = seconds.groupBy(*key, floor_div("t", block_seconds).alias("block")).agg(
+        F.array_sort(F.collect_list(F.struct("t", "gap", "n", "cancel"))).alias("steps")
+    )
+    blocks = inside.select(*key, "block", after_all(F.col("steps"), lambda age, s: following(age, s["gap"])).alias("ends"))
+    wide = blocks.groupBy(*key, floor_div("block", block_seconds).alias("wide")).agg(
+        F.array_sort(F.collect_list(F.struct("block", "ends"))).alias("maps")
     )
+    wider = wide.select(*key, F.struct("wide", through("maps").alias("ends")).alias("map")).groupBy(*key)
+    wider = wider.agg(F.array_sort(F.collect_list("map")).alias("maps"))
+    go = lambda age, block: F.get(block["ends"], age)
+    entry = wider.select(*key, F.explode(F.arrays_zip(F.col("maps.wide").alias("wide"), before_each("maps", F.lit(0), go).alias("age"))).alias("e"))
+    entry = entry.where("e.wide is not null").select(*key, "e.wide", F.col("e.age").alias("entry"))
+    entry = wide.join(entry, [*key, "wide"])
+    entry = entry.select(*key, F.explode(F.arrays_zip(F.col("maps.block").alias("block"), before_each("maps", F.col("entry"), go).alias("age"))).alias("e"))
+    entry = entry.where("e.block is not null").select(*key, "e.block", F.col("e.age").alias("entry"))
+    held = before_each("steps", F.col("entry"), lambda age, s: following(age, s["gap"]))
+    aged = inside.join(entry, [*key, "block"]).withColumn("ages", F.slice(held, 2, F.size("steps")))
+    return aged.select(*key, F.explode(F.arrays_zip("steps", "ages")).alias("s")).select(*key, "s.steps.*", F.col("s.ages").alias("age"))

@@ -54,3 +54,17 @@ def test_bursts_on_dense_random_attempts(spark, seed):
     pdf = pd.DataFrame(rows, columns=["user_id", "event_type", "t", "seq"])
     df = spark.createDataFrame(pdf, "user_id bigint, event_type string, t bigint, seq bigint")
     assert spark_bursts(df) == bursts_by_hand(pdf)
+
+
+@pytest.mark.parametrize("bucket_seconds", [4, 600])
+def test_a_long_attack_is_followed_across_blocks(spark, bucket_seconds):
+    rng = random.Random(8)
+    rows, t = [], 1_700_006_000
+    for i in range(900):
+        t += rng.choice([0, 1, 1, 1, 2])
+        rows.append((1, "fail" if i % 400 else "success", t, i))
+    pdf = pd.DataFrame(rows, columns=["user_id", "event_type", "t", "seq"])
+    df = spark.createDataFrame(pdf, "user_id bigint, event_type string, t bigint, seq bigint")
+    got = logins.login_fail_bursts(df, bucket_seconds=bucket_seconds)
+    times = got.select("user_id", F.unix_seconds("first_fail_ts"), F.unix_seconds("last_fail_ts"), "fail_count")
+    assert sorted(map(tuple, times.collect())) == bursts_by_hand(pdf)
