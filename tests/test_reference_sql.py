@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import ads, clickstream, ingest, logins, marketing, orders, payments, weblog
+from eventide.plans import ads, break_ins, clickstream, ingest, lateness, logins, marketing, orders, payments, settlement, visits, weblog
 from tests.support import assert_same, duck
 
 CASES = {
@@ -53,6 +53,10 @@ CASES = {
     "tx_reconcile": (payments.tx_reconcile, payments.TX_RECONCILE_SQL),
     "tx_reconcile_by_key": (payments.tx_reconcile_by_key, payments.TX_RECONCILE_BY_KEY_SQL),
     "unmatched_payments": (payments.unmatched_payments, payments.UNMATCHED_PAYMENTS_SQL),
+    "shopper_visits": (visits.shopper_visits, visits.SHOPPER_VISITS_SQL),
+    "order_settlement": (settlement.order_settlement, settlement.ORDER_SETTLEMENT_SQL),
+    "login_break_ins": (break_ins.login_break_ins, break_ins.LOGIN_BREAK_INS_SQL),
+    "event_lateness": (lateness.event_lateness, lateness.EVENT_LATENESS_SQL),
     "unmatched_receipts": (payments.unmatched_receipts, payments.UNMATCHED_RECEIPTS_SQL),
 }
 
