@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Iterator
 from typing import Any
 
@@ -23,20 +25,43 @@ KINDS = {
 }
 
 
+def read_json(text: str) -> Any:
+    """Parse strict JSON. Whole numbers are integers however they are written, so that 1.0 equals 1."""
+
+    def number(digits: str) -> float | int:
+        value = float(digits)
+        if math.isinf(value):
+            raise ValueError(f"{digits} is out of range")
+        return int(value) if value.is_integer() and abs(value) < 1 << 53 else value
+
+    def constant(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+    return json.loads(text, parse_float=number, parse_constant=constant)
+
+
+def storable(text: str) -> str:
+    """Escape halves of surrogate pairs, which JSON texts may spell but UTF-8 can't hold."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
 def canonical(value: Any) -> str:
-    """JSON with sorted keys and without spaces, the same for equal values."""
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+    """JSON with sorted keys and without spaces, the same for equal values that `read_json` gave."""
+    return storable(json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":")))
 
 
 def schema_error(value: Any, schema: dict, place: str = "arguments") -> str | None:
     """The first way in which a value breaks a JSON schema.
 
-    Knows type, enum, required, properties, additionalProperties (as a boolean) and items.
+    Knows type (a name or a list of them), enum, required, properties, additionalProperties (as a
+    boolean) and items.
     """
-    kind = schema.get("type")
-    if kind and (not isinstance(value, KINDS[kind]) or (isinstance(value, bool) and kind in ("integer", "number"))):
-        return f"{place} is not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    fits = (isinstance(value, KINDS[kind]) and (kind == "boolean" or not isinstance(value, bool)) for kind in kinds)
+    if kinds and not any(fits):
+        return f"{place} is not of type {' or '.join(kinds)}"
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         return f"{place} is not an allowed value"
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -88,7 +113,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     rows without id can't be linked and are left out, and results without call are unused.
     Returns chat, turn, id, `depth` (see `call_depths`: sorting by it puts every call after those
     it builds on), `error` (null if the arguments fit the tool's schema, a circle or a missing
-    result being errors too) and `message` (the call and its result as canonical JSON).
+    result being errors too) and `message` (the call and its result as canonical JSON). Arguments that
+    can't be read stay in the message as text.
     """
     first = F.min(F.struct("turn", "chat", "after", "tool", "arguments")).alias("call")
     calls = calls.where("id is not null").groupBy("id").agg(first).select("id", "call.*")
@@ -103,16 +129,18 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         for batch in batches:
             errors, messages = [], []
             for row in batch.to_pylist():
+                message = lambda arguments: canonical({"call": {"id": row["id"], "name": row["tool"], "arguments": arguments}, "result": row["content"]})
                 try:
-                    arguments = json.loads(row["arguments"] or "")
+                    arguments = read_json(row["arguments"] or "")
                     error = schema_error(arguments, schemas[row["tool"]]) if row["tool"] in schemas else "unknown tool"
-                except ValueError:
-                    arguments, error = row["arguments"], "arguments are not JSON"
+                    messages.append(message(arguments))
+                except (ValueError, RecursionError) as failed:
+                    error = "arguments are not JSON" if isinstance(failed, ValueError) else "arguments are nested too deeply"
+                    messages.append(message(row["arguments"]))
                 if row["depth"] is None:
                     error = error or "calls wait for each other"
-                errors.append(error or (None if row["answered"] else "no result"))
-                call = {"id": row["id"], "name": row["tool"], "arguments": arguments}
-                messages.append(canonical({"call": call, "result": row["content"]}))
+                error = error or (None if row["answered"] else "no result")
+                errors.append(error and storable(error))
             kept = [batch.column(name) for name in ("chat", "turn", "id", "depth")]
             yield pa.RecordBatch.from_arrays(
                 [*kept, pa.array(errors, pa.string()), pa.array(messages, pa.string())],

@@ -65,3 +65,25 @@ def test_schema_errors(value, schema, error):
 
 def test_equal_values_have_equal_json():
     assert canonical({"b": [1, {"d": 1, "c": "é"}], "a": None}) == '{"a":null,"b":[1,{"c":"é","d":1}]}'
+
+
+def test_odd_arguments_give_errors_and_no_failure(spark):
+    # The calls are made up for the test.
+    deep = "[" * 100_000 + "]" * 100_000
+    cases = {
+        '{"n": 1.0}': None,
+        '{"n": null}': None,
+        '{"n": "\\ud800"}': "arguments.n is not of type integer or null",
+        '{"\\udc00": 1, "n": 1}': "arguments.\\udc00 is not expected",
+        '{"n": true}': "arguments.n is not of type integer or null",
+        '{"n": NaN}': "arguments are not JSON",
+        '{"n": 1e999}': "arguments are not JSON",
+        deep: "arguments are nested too deeply",
+    }
+    schema = {"type": "object", "properties": {"n": {"type": ["integer", "null"]}}, "additionalProperties": False}
+    rows = [("c", i, str(i), None, "count", text) for i, text in enumerate(cases)]
+    calls = spark.createDataFrame(rows, "chat string, turn int, id string, after string, tool string, arguments string")
+    results = spark.createDataFrame([(9, str(i), "done") for i in range(len(rows))], "turn int, id string, content string")
+    found = {r.turn: r for r in link_tool_calls(calls, results, {"count": schema}).collect()}
+    assert [found[i].error for i in range(len(rows))] == list(cases.values())
+    assert found[0].message == '{"call":{"arguments":{"n":1},"id":"0","name":"count"},"result":"done"}'
