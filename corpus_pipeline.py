@@ -30,27 +30,37 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     return judged.where("kept").select("document.*")
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents stored with their number in `row`, and the links between similar ones."""
+    numbered = store_numbered(docs.select(F.struct("*").alias("document")), "row", "documents")
+    texts = numbered.select(F.col("row").alias("own"), "row", "document.text")
+    return numbered, shingle_join.link_similar_documents(texts, key="own", number="row")
+
+
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut boilerplate lines that earlier documents have, and keep every document.
+    """Cut lines that earlier documents have, and drop documents that have no other lines.
 
-    Near-duplicates stay whole, so that the next stage finds them.
+    Near-duplicates count as one document here: they lose the same lines, and keep those that only
+    they share, so that the next stage still finds them.
     """
-    numbered = store_numbered(docs, "_number", "documents")
-    linked = shingle_join.link_similar_documents(numbered, number="_number").select("row", "component")
-    groups = linked.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
-    alike = linked.join(groups, "component").select(F.col("row").alias("_number"), F.lit(True).alias("_alike"))
-    marked = numbered.join(alike, "_number", "left").withColumn("_alike", F.coalesce("_alike", F.lit(False)))
-    cut = line_dedup.remove_repeated_lines(marked, copied=1.0, whole="_alike")
-    return _counted(cut.select(docs.columns))
+    numbered, linked = _numbered(docs)
+    path = new_job_dir(spark, "groups")
+    linked.where("component < row").select("row", F.col("component").alias("group")).write.parquet(path)
+    texts = numbered.select("row", "document.text")
+    places = line_dedup.find_repeated_lines(texts, line_dedup.LEAST_CHARACTERS, spark.read.parquet(path))
+    places.write.parquet(f"{path}-lines")
+    marked = numbered.join(spark.read.parquet(f"{path}-lines"), "row", "left")
+    left = line_dedup.without_lines(F.col("document.text"), F.col("repeated"))
+    cut = marked.withColumn("left", left).where("repeated is null or left is not null")
+    return _counted(cut.select(F.col("document").withField("text", F.col("left")).alias("document")).select("document.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group of similar ones, and cut the repeated lines that it still has."""
-    numbered = store_numbered(docs, "_row", "documents")
-    linked = shingle_join.link_similar_documents(numbered, number="_row")
-    others = linked.where("not first").select(F.col("row").alias("_row"))
-    kept = numbered.join(others, "_row", "left_anti").drop("_row")
-    return _counted(line_dedup.remove_repeated_lines(kept, copied=1.0))
+    """Keep one document of each group of similar ones."""
+    numbered, linked = _numbered(docs)
+    path = new_job_dir(spark, "copies")
+    linked.where("not first").select("row").write.parquet(path)
+    return numbered.join(spark.read.parquet(path), "row", "left_anti").select("document.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

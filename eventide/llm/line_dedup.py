@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.streaming.tables import store_numbered
+from eventide.streaming.tables import new_job_dir, store_numbered
 
 EDITS = 2
 LENGTHS = 4
@@ -59,56 +59,98 @@ def letter_parities(line: Column) -> Column:
     return F.aggregate(F.split(line, ""), none, lambda bits, letter: bits.bitwiseXOR(bit(letter)))
 
 
-def _lines(numbered: DataFrame) -> DataFrame:
-    """Lines that are not blank, with a number that rises in the order of the table."""
-    lines = numbered.select("_row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("number", F.struct("_row", "at"))
-    lines = lines.where(F.col("line").rlike(r"[^ \t-\r]"))
-    return lines.withColumn("code", F.xxhash64("line"))
+def _lines(texts: DataFrame, groups: DataFrame | None, least: int) -> DataFrame:
+    """Lines of `least` characters or more that are not blank, with a `number` that rises in their order.
+
+    Numbers start with the group of the row, or the row itself.
+    """
+    rows = texts.withColumn("group", F.col("row"))
+    if groups is not None:
+        rows = texts.join(groups.select("row", "group"), "row", "left")
+        rows = rows.withColumn("group", F.coalesce("group", "row"))
+    lines = rows.select("group", "row", F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = lines.where((F.char_length("line") >= least) & F.col("line").rlike(r"[^ \t-\r]"))
+    return lines.select(F.struct("group", "row", "at").alias("number"), "line", F.xxhash64("line").alias("code"))
+
+
+def _stored(rows: DataFrame, job: str) -> DataFrame:
+    """Write a small table once, so that its steps aren't repeated and Spark knows its size."""
+    path = new_job_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _earlier(a: str, b: str) -> Column:
+    """Whether line `a` stands in an earlier group than `b`, or earlier in the same row."""
+    same = (F.col(f"{a}.row") == F.col(f"{b}.row")) & (F.col(f"{a}.at") < F.col(f"{b}.at"))
+    return (F.col(f"{a}.group") < F.col(f"{b}.group")) | same
 
 
 def _near_an_earlier_line(lines: DataFrame) -> DataFrame:
-    """Codes of lines that are within EDITS edits of a line that comes first in the table.
+    """Codes of lines that are within EDITS edits of an earlier line.
 
-    Texts are shuffled once, by their code. Only keys, codes and the candidates' texts move after.
+    Most keys belong to one line only. The keys that several lines have are found first, and only
+    texts of such lines move. A line is done at its first match, so a crowded key gives no more
+    rows than it has lines.
+    """
+    keys = lines.select("code", F.inline(segment_keys(F.col("line"))))
+    ends = keys.groupBy("key").agg(F.min("code").alias("least"), F.max("code").alias("most"))
+    shared = _stored(ends.where("least != most").select("key"), "line-keys")
+    keys = _stored(keys.join(shared, "key").distinct(), "line-keys")
+    wanted = keys.select("code").distinct()
+    texts = lines.join(wanted, "code").groupBy("code").agg(F.min(F.struct("number", "line")).alias("own"))
+    texts = texts.select("code", "own.*", letter_parities(F.col("own.line")).alias("parities"))
+    # The same columns on both sides, so that Spark shuffles them once.
+    sides = keys.join(texts, "code")
+    late, early = sides.alias("late"), sides.alias("early")
+
+    def fits(segment: str, probe: str) -> Column:
+        size = F.col(f"{segment}.size")
+        return (size > 0) & (F.abs(f"{probe}.size") - size).between(0, EDITS)
+
+    changed = F.bit_count(F.col("late.parities").bitwiseXOR(F.col("early.parities")))
+    near = (
+        (F.col("late.key") == F.col("early.key"))
+        & _earlier("early.number", "late.number")
+        & (fits("late", "early") | fits("early", "late"))
+        & (changed <= 2 * EDITS)
+        & (F.levenshtein("late.line", "early.line", EDITS) >= 0)
+    )
+    return late.join(early, near, "left_semi").select("code").distinct()
+
+
+def find_repeated_lines(texts: DataFrame, least: int = 1, groups: DataFrame | None = None) -> DataFrame:
+    """For each row with repeated lines of `least` characters or more, their places in ascending order.
+
+    `texts` has stored numbers in `row`, and `text`. `groups` may give some rows a `group`, the lowest
+    number of the rows that belong together. Lines repeat those of earlier groups and of their own
+    text, but not those of other rows of their group. Returns `row` and `repeated`.
     """
-    distinct = lines.groupBy("code").agg(F.min(F.struct("number", "line")).alias("own"))
-    measured = distinct.select("code", "own.line", letter_parities(F.col("own.line")).alias("parities"))
-    keys = measured.select("code", "parities", F.inline(segment_keys(F.col("line"))))
-    # One condition on both sides, and the same columns, so that Spark shuffles the keys once.
-    shorter = F.abs("probe.size") - F.col("segment.size")
-    pairs = keys.alias("segment").join(keys.alias("probe"), F.col("segment.key") == F.col("probe.key"))
-    changed = F.bit_count(F.col("segment.parities").bitwiseXOR(F.col("probe.parities")))
-    pairs = pairs.where(shorter.between(0, EDITS) & (changed <= 2 * EDITS))
-    pairs = pairs.where(F.col("segment.code") != F.col("probe.code"))
-    ends = [F.col("segment.code"), F.col("probe.code")]
-    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-    for side in ("a", "b"):
-        texts = distinct.select(F.col("code").alias(side), F.col("own").alias(f"line_{side}"))
-        pairs = pairs.join(texts, side)
-    near = pairs.where(F.levenshtein("line_a.line", "line_b.line", EDITS) >= 0)
-    later = F.when(F.col("line_a.number") > F.col("line_b.number"), F.col("a")).otherwise(F.col("b"))
-    return near.select(later.alias("code")).distinct()
-
-
-def _repeated(numbered: DataFrame, least: int) -> DataFrame:
-    """For each row with repeated lines of `least` characters or more, their places in ascending order."""
-    lines = _lines(numbered).where(F.char_length("line") >= least)
+    lines = _lines(texts, groups, least)
     first = lines.groupBy("code").agg(F.min("number").alias("first"), F.count("*").alias("n"))
     near = _near_an_earlier_line(lines.where(F.char_length("line") >= LEAST_CHARACTERS)).withColumn("near", F.lit(True))
     wanted = first.join(near, "code", "left").where("n > 1 or near")
-    found = lines.select("_row", "at", "number", "code").join(wanted, "code")
-    found = found.where("near or number != first")
-    return found.groupBy("_row").agg(F.sort_array(F.collect_list("at")).alias("_repeated"))
+    found = lines.select("number", "code").join(wanted, "code")
+    found = found.where(F.col("near").isNotNull() | _earlier("first", "number"))
+    return found.groupBy("number.row").agg(F.sort_array(F.collect_list("number.at")).alias("repeated"))
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at these places; null if no word is left of a text that had some."""
+    lines = F.split(text, "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+    left = F.transform(F.array(lines), lambda own: F.array_join(F.transform(kept, lambda at: F.get(own, at)), "\n"))[0]
+    return F.when(F.coalesce(F.size(places), F.lit(0)) < 1, text).when(left.rlike(r"[^ \t-\r]"), left)
 
 
 def _marked(docs: DataFrame, text: str, least: int = 1) -> DataFrame:
-    """Add `_size`, the number of lines, and `_repeated`, the places of repeated ones."""
-    numbered = store_numbered(docs, "_row", "lines")
-    places = _repeated(numbered.select("_row", F.col(text).alias("text")), least)
-    size = F.when(F.col(text).isNull(), 0).otherwise(F.size(F.split(text, "\n")))
-    joined = numbered.withColumn("_size", size.cast("long")).join(places, "_row", "left").drop("_row")
-    return joined.withColumn("_repeated", F.coalesce("_repeated", F.array().cast("array<int>")))
+    """Rows in `document`, with `n_lines` and `repeated`, the places of repeated lines."""
+    numbered = store_numbered(docs.select(F.struct("*").alias("document")), "row", "lines")
+    own = F.col("document").getField(text)
+    places = find_repeated_lines(numbered.select("row", own.alias("text")), least)
+    size = F.when(own.isNull(), 0).otherwise(F.size(F.split(own, "\n"))).cast("long")
+    joined = numbered.withColumn("n_lines", size).join(places, "row", "left")
+    return joined.withColumn("repeated", F.coalesce("repeated", F.array().cast("array<int>")))
 
 
 def mark_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -120,24 +162,19 @@ def mark_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     make another word of them. Blank lines never count.
     Null texts have no lines. Columns named like the new ones are replaced.
     """
-    marked = _marked(docs.drop("n_lines", "repeated"), text)
-    return marked.withColumnsRenamed({"_size": "n_lines", "_repeated": "repeated"})
+    return _marked(docs.drop("n_lines", "repeated"), text).select("document.*", "n_lines", "repeated")
 
 
-def remove_repeated_lines(docs: DataFrame, text: str = "text", copied: float = 0.5, whole: str | None = None) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, text: str = "text", copied: float = 0.5) -> DataFrame:
     """Cut repeated lines out of texts, and keep all rows and columns.
 
     Lines of fewer than LEAST_CHARACTERS characters stay, as they often repeat in good text.
 
     A text whose lines are repeated by more than the share `copied` is a copy of other documents
     rather than a text with boilerplate. It stays whole, for document-level de-duplication to judge.
-    So do texts that would have no words left, and those for which the column `whole` is true.
+    So do texts that would have no words left.
     """
-    kept = F.array_except(F.sequence(F.lit(0), F.col("_size").cast("int") - 1), "_repeated")
-    cut = F.transform(F.array(F.split(text, "\n")), lambda lines: F.transform(kept, lambda at: F.get(lines, at)))
-    some = (F.size("_repeated") > 0) & (F.size("_repeated") <= copied * F.col("_size"))
-    if whole is not None:
-        some = some & ~F.col(whole)
-    left = F.array_join(cut[0], "\n")
-    shorter = F.when(some & left.rlike(r"[^ \t-\r]"), left).otherwise(F.col(text))
-    return _marked(docs, text, LEAST_CHARACTERS).withColumn(text, shorter).select(docs.columns)
+    marked = _marked(docs, text, LEAST_CHARACTERS)
+    own = F.col("document").getField(text)
+    left = F.when(F.size("repeated") <= copied * F.col("n_lines"), without_lines(own, F.col("repeated")))
+    return marked.select(F.col("document").withField(f"`{text}`", F.coalesce(left, own)).alias("document")).select("document.*")

@@ -35,16 +35,19 @@ def test_stages_keep_columns_and_take_effect(spark, corpus, tmp_path):
 
 
 def test_pages_of_mostly_boilerplate_are_cut(spark):
-    """Made-up pages with the same three lines; the last one is a copy of the one before it."""
+    """Made-up pages with the same three lines; the fourth is a copy of the third, the last has no line of its own."""
     banner = [prose(50 + i, 12).replace("\n", " ").strip() for i in range(3)]
     own = [prose(60 + i, 20).replace("\n", " ").strip() for i in range(3)]
     texts = ["\n".join([*banner, line]) for line in own]
-    rows = list(enumerate([*texts, texts[-1]]))
-    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    texts += [texts[-1], f"{own[0]}\n{own[1]}\n{own[2]}"]
+    rows = [(i, text, -i, f"row {i}", "number") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _number int, row string, left string").coalesce(1)
     cut = corpus_pipeline.cut_repeated_lines(spark, docs, "")
-    assert {row.doc_id: row.text for row in cut.collect()} == {0: texts[0], 1: own[1], 2: texts[2], 3: texts[2]}
+    expected = {0: texts[0], 1: own[1], 2: own[2], 3: own[2]}
+    assert {tuple(row) for row in cut.collect()} == {(i, t, -i, f"row {i}", "number") for i, t in expected.items()}
     kept = corpus_pipeline.drop_near_duplicates(spark, cut.coalesce(1).sortWithinPartitions("doc_id"), "")
     assert {row.doc_id: row.text for row in kept.collect()} == {0: texts[0], 1: own[1], 2: own[2]}
+    assert kept.columns == docs.columns
 
 
 def test_row_numbers_do_not_depend_on_file_splits(spark, tmp_path):
