@@ -75,10 +75,10 @@ def order_status(events: DataFrame, timeout: int = TIMEOUT_SECONDS) -> DataFrame
     return per_order.select("order_id", status.alias("status"), seconds_to_ts(c).alias("create_ts"), seconds_to_ts(p).alias("pay_ts"))
 
 
-def split_outputs(tagged: DataFrame, main: str, status_col: str = "status") -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Split a tagged result into the main output and one side output per other status.
+def write_outputs(tagged: DataFrame, path: str) -> DataFrame:
+    """Write every output in one pass, to a folder ``status=...`` each, and return all rows from there.
 
-    The side outputs are filters over the same plan; persist ``tagged`` first when writing several.
+    A reader of one output, such as the paid orders, opens only its folder.
     """
-    statuses = {PAID, PAID_LATE, PAY_WITHOUT_CREATE, TIMEOUT} - {main}
-    return tagged.filter(F.col(status_col) == main), {s: tagged.filter(F.col(status_col) == s) for s in sorted(statuses)}
+    tagged.write.partitionBy("status").parquet(path)
+    return tagged.sparkSession.read.schema(tagged.schema).parquet(path).select(tagged.columns)

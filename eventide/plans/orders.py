@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import events, orders
 from eventide.sources.tables import read_table
+from eventide.streaming.tables import new_job_dir
 
 
 def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,8 +34,9 @@ def orders_timed_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One outcome per order: ``order_id, status, create_ts, pay_ts``."""
-    return orders.order_status(read_table(spark, tables_dir, "order_events").withColumnRenamed("ts", "t"))
+    """One outcome per order, in an output for each status: ``order_id, status, create_ts, pay_ts``."""
+    tagged = orders.order_status(read_table(spark, tables_dir, "order_events").withColumnRenamed("ts", "t"))
+    return orders.write_outputs(tagged, new_job_dir(spark, "order-status"))
 
 
 # Reference queries (DuckDB) over views named after the raw tables.

@@ -10,7 +10,7 @@ from eventide.operators.events import distinct_deliveries
 from eventide.plans.payments import LOWER, UPPER
 from eventide.sources.tables import read_table_stream
 from eventide.streaming.clickstream import StreamPaths
-from eventide.streaming.tables import AppendLog, land_events, run_until_caught_up
+from eventide.streaming.tables import AppendLog, land_events, new_job_dir, run_until_caught_up
 
 
 def tx_reconcile_stream(
@@ -55,7 +55,7 @@ def order_status_stream(
         log.write(batch.groupBy("order_id", "event_type").agg(F.min("ts").alias("t")), batch_id)
 
     run_until_caught_up(orders.order_events_only(stream).writeStream.foreachBatch(store), paths.checkpoint)
-    return orders.order_status(log.read(spark))
+    return orders.write_outputs(orders.order_status(log.read(spark)), new_job_dir(spark, "order-status"))
 
 
 def order_timeout_stream(

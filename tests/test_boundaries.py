@@ -159,6 +159,17 @@ def orders_df(spark, events):
     return spark.createDataFrame(rows, "order_id bigint, event_type string, t bigint, seq bigint")
 
 
+def test_each_order_status_has_an_output(spark, tmp_path):
+    rows = [(1, "create", 0, 1), (1, "pay", 5, 2), (2, "create", 0, 3), (2, "pay", 900, 4), (3, "create", 0, 5), (4, "pay", 0, 6)]
+    tagged = orders.order_status(spark.createDataFrame(rows, "order_id bigint, event_type string, t bigint, seq bigint"))
+    written = orders.write_outputs(tagged, f"{tmp_path}/orders")
+    assert written.columns == tagged.columns
+    assert sorted(written.collect()) == sorted(tagged.collect())
+    for order, status in enumerate(["paid", "paid_late", "timeout", "pay_without_create"], 1):
+        assert [r["order_id"] for r in spark.read.parquet(f"{tmp_path}/orders/status={status}").collect()] == [order]
+    assert orders.write_outputs(tagged.where("false"), f"{tmp_path}/none").count() == 0
+
+
 @pytest.mark.parametrize("pay_at,status,late", [(899, "paid", "paid"), (900, "timeout", "paid_late")])
 def test_order_limit_is_strict(spark, pay_at, status, late):
     ev = orders_df(spark, [("create", 3500), ("pay", 3500 + pay_at)])
