@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div, seconds_to_ts
@@ -10,9 +10,6 @@ from eventide.functions.time import floor_div, seconds_to_ts
 BUCKET_SECONDS = 60
 MATCHED, UNMATCHED_PAY, UNMATCHED_RECEIPT = "matched", "unmatched_pay", "unmatched_receipt"
 
-PAY_COLS = ("pay_seq", "order_id", "pay_ts")
-RECEIPT_COLS = ("receipt_seq", "pay_channel", "receipt_ts")
-
 
 def payments(order_events: DataFrame) -> DataFrame:
     """Pays (event type exactly ``pay``): ``pay_seq, order_id, tx_id, pay_t``."""
@@ -60,8 +57,9 @@ def interval_join(
     )
 
 
-def _flat(pairs: DataFrame) -> DataFrame:
+def _flat(pairs: DataFrame, *more: str) -> DataFrame:
     return pairs.select(
+        *more,
         "tx_id",
         "pay_seq",
         "order_id",
@@ -77,48 +75,46 @@ def interval_pairs(pays: DataFrame, receipts: DataFrame, lower: int = -3, upper:
     return _flat(interval_join(pays, receipts, lower, upper))
 
 
+def _matches(pays: DataFrame, receipts: DataFrame, bounds: tuple[int, int] | None, bucket_seconds: int) -> DataFrame:
+    """Full outer join of payments with receipts, in which each side is read once.
+
+    The key is ``(tx_id, time bucket)``. A payment near the edge of a bucket is copied to the next one; ``_copy``
+    numbers its copies. Rows without an id match nothing and are dealt out by ``seq``.
+    """
+    if bounds:
+        first, last = (floor_div(F.col("pay_t") + F.lit(bound), bucket_seconds) for bound in bounds)
+        bucket = floor_div("receipt_t", bucket_seconds)
+    else:
+        first = last = bucket = F.lit(0).cast("bigint")
+    known = F.col("tx_id").isNotNull()
+    buckets = F.when(known, F.sequence(first, last)).otherwise(F.array("pay_seq"))
+    p = pays.select("*", F.posexplode(buckets).alias("_copy", "_b")).withColumnRenamed("tx_id", "pay_tx_id")
+    r = receipts.withColumn("_bucket", F.when(known, bucket).otherwise(F.col("receipt_seq")))
+    same = (F.col("pay_tx_id") == F.col("tx_id")) & (F.col("_b") == F.col("_bucket"))
+    if bounds:
+        same &= (F.col("receipt_t") - F.col("pay_t")).between(*bounds)
+    return p.join(r, same, "full").withColumn("tx_id", F.coalesce("pay_tx_id", "tx_id"))
+
+
 def reconcile(
     pays: DataFrame,
     receipts: DataFrame,
     lower: int | None = -3,
     upper: int | None = 5,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Matched pairs, unmatched pays and unmatched receipts in one tagged result.
 
     With ``lower`` and ``upper`` of ``None`` the match is on ``tx_id`` alone. Returns ``status,
     tx_id, pay_seq, order_id, pay_ts, receipt_seq, pay_channel, receipt_ts``; the other side's
-    columns are null on unmatched rows.
+    columns are null on unmatched rows. ``pay_seq`` and ``receipt_seq`` are never null in the input.
     """
-    if lower is None or upper is None:
-        r = receipts.filter(F.col("tx_id").isNotNull())
-        p = pays.filter(F.col("tx_id").isNotNull())
-        pairs = p.join(r, "tx_id", "inner").select("tx_id", "pay_seq", "order_id", "pay_t", "receipt_seq", "pay_channel", "receipt_t")
-        lonely_pays = pays.join(r.select("tx_id").distinct(), "tx_id", "left_anti")
-        lonely_receipts = receipts.join(p.select("tx_id").distinct(), "tx_id", "left_anti")
-    else:
-        pairs = interval_join(pays, receipts, lower, upper)
-        lonely_pays = pays.join(pairs.select("pay_seq"), "pay_seq", "left_anti")
-        lonely_receipts = receipts.join(pairs.select("receipt_seq"), "receipt_seq", "left_anti")
-    matched = _flat(pairs).withColumn("status", F.lit(MATCHED))
-    up = lonely_pays.select(
-        "tx_id",
-        "pay_seq",
-        "order_id",
-        seconds_to_ts("pay_t").alias("pay_ts"),
-        F.lit(None).cast("bigint").alias("receipt_seq"),
-        F.lit(None).cast("string").alias("pay_channel"),
-        F.lit(None).cast("timestamp").alias("receipt_ts"),
-        F.lit(UNMATCHED_PAY).alias("status"),
-    )
-    ur = lonely_receipts.select(
-        "tx_id",
-        F.lit(None).cast("bigint").alias("pay_seq"),
-        F.lit(None).cast("bigint").alias("order_id"),
-        F.lit(None).cast("timestamp").alias("pay_ts"),
-        "receipt_seq",
-        "pay_channel",
-        seconds_to_ts("receipt_t").alias("receipt_ts"),
-        F.lit(UNMATCHED_RECEIPT).alias("status"),
-    )
-    cols = ["status", "tx_id", *PAY_COLS, *RECEIPT_COLS]
-    return matched.select(cols).unionByName(up.select(cols)).unionByName(ur.select(cols))
+    bounds = None if lower is None or upper is None else (lower, upper)
+    rows = _matches(pays, receipts, bounds, bucket_seconds)
+    paid, booked = F.col("pay_seq").isNotNull(), F.col("receipt_seq").isNotNull()
+    if bounds:
+        # A copied payment is unmatched only if none of its copies has a receipt; its first copy then stands for it.
+        event = Window.partitionBy(paid, F.coalesce("pay_seq", "receipt_seq"))
+        rows = rows.withColumn("_found", F.max(booked).over(event)).where(~paid | booked | (~F.col("_found") & (F.col("_copy") == 0)))
+    status = F.when(paid & booked, MATCHED).when(paid, UNMATCHED_PAY).otherwise(UNMATCHED_RECEIPT)
+    return _flat(rows.withColumn("status", status), "status")
