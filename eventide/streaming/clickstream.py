@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div, seconds_to_ts, window_index_range
 from eventide.operators import ranking, visitors
-from eventide.sources.tables import read_table_stream
+from eventide.sources.console import print_streams
+from eventide.sources.tables import read_table, read_table_stream
 from eventide.streaming.part_tables import PART, PartTable
 from eventide.streaming.tables import AppendLog, new_job_dir, run_until_caught_up
 
@@ -212,3 +213,20 @@ def hourly_unique_visitors_bloom(
 
     run_until_caught_up(views.writeStream.foreachBatch(publish), paths.checkpoint)
     return result.read().drop(PART)
+
+
+def console_report(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, rows: int = 20) -> DataFrame:
+    """Watch the clickstream: print its page views and its purchases as they arrive, as two labelled streams.
+
+    Each micro-batch prints its first ``rows`` rows. Returns how many events each output has: ``label, events``.
+    """
+    kinds = {"views": "pv", "purchases": "buy"}
+    stream = read_table_stream(spark, tables_dir, "user_behavior", max_files_per_trigger)
+    chosen = {
+        label: stream.where(F.col("behavior") == kind).select("seq", "user_id", "item_id", seconds_to_ts("ts").alias("ts"))
+        for label, kind in kinds.items()
+    }
+    print_streams(chosen, rows=rows)
+    label = F.create_map(*(F.lit(x) for label, kind in kinds.items() for x in (kind, label)))[F.col("behavior")]
+    events = read_table(spark, tables_dir, "user_behavior").where(F.col("behavior").isin(*kinds.values()))
+    return events.groupBy(label.alias("label")).agg(F.count(F.lit(1)).alias("events"))

@@ -12,6 +12,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PART = "part"
 
@@ -104,3 +105,36 @@ class PartTable:
         self.replace(kept.unionByName(rows), parts, batch_id)
         rows.unpersist()
         return parts
+
+
+class PartLog:
+    """An append-only table in parts: each micro-batch adds rows to the parts it touches, in folders of its own.
+
+    A replayed micro-batch replaces the rows that it wrote. Has a bigint column ``part`` besides those of ``schema``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.schema = f"{schema}, {PART} bigint"
+
+    def parts(self) -> list[int]:
+        """All parts that have rows."""
+        where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in files.listStatus(where)] if files.exists(where) else []
+        return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{PART}="))
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows = rows.withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", PART)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PART, "batch").parquet(self.path)
+
+    def read(self, parts: Iterable[int] | None = None, upto: int | None = None) -> DataFrame:
+        """Rows of all parts or only of some, as they were after the micro-batch ``upto`` or are now."""
+        stored = self.parts()
+        chosen = stored if parts is None else sorted(set(parts) & set(stored))
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{PART}={part}" for part in chosen))
+        return (rows if upto is None else rows.where(F.col("batch") <= upto)).drop("batch")
