@@ -131,6 +131,7 @@ def login_fail_bursts(
         "_seg",
         kind="last",
         partition=["user_id"],
+        store_blocks=True,
     )
     # The event after a failure cancels its burst when it is a non-failure within the horizon.
     cancel_at = F.when(F.col("_nf") == F.lit(False), F.col("_nt"))

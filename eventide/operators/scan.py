@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div
+from eventide.streaming.tables import store
 
 _AGGS = ("max", "sum", "last")
 
@@ -45,6 +46,7 @@ def blocked_scan(
     inclusive: bool = True,
     fanout: int = 4096,
     levels: int = 3,
+    store_blocks: bool = False,
 ) -> DataFrame:
     """Running ``max``, ``sum`` or ``last`` non-null of ``value`` over rows in ``order``.
 
@@ -53,6 +55,10 @@ def blocked_scan(
     bucket). ``inclusive=False`` leaves the current row out. Block summaries are scanned by the same
     method with blocks of ``fanout`` blocks, ``levels`` deep; only the last, tiny level is scanned
     in one window. The result equals a plain window function over the whole partition.
+
+    Each level reads ``df`` again, or the shuffles in it that Spark can reuse. With ``store_blocks`` the first
+    summaries are written once below the checkpoint folder, so ``df`` is computed twice however many levels
+    there are. That pays if ``df`` is itself the result of such a scan or of windows.
     """
     if kind not in _AGGS:
         raise ValueError(f"kind must be one of {_AGGS}")
@@ -72,7 +78,10 @@ def blocked_scan(
         summary_val = F.max_by(F.col(value), position).alias(bv)
     else:
         summary_val = (F.max(value) if kind == "max" else F.sum(value)).alias(bv)
-    summary = rows.groupBy(*part, b).agg(summary_val)
+    if store_blocks:
+        summary = store(df.withColumn(b, block).groupBy(*part, b).agg(summary_val), "blocks")
+    else:
+        summary = rows.groupBy(*part, b).agg(summary_val)
 
     # Aggregate of all earlier blocks of the same partition.
     if levels > 1:

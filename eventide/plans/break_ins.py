@@ -24,7 +24,7 @@ def find_break_ins(logins: DataFrame, failures: int = FAILURES, within: int = WI
     rows = logins.withColumns({"_fail": kind("fail"), "_other": F.when(~kind("fail"), F.col("seq"))})
     block = floor_div("t", BUCKET_SECONDS)
     # The last event that is no failure tells the runs of a user apart.
-    rows = blocked_scan(rows, "_other", ["t", "seq"], block, "_run", kind="last", partition=["user_id"], inclusive=False)
+    rows = blocked_scan(rows, "_other", ["t", "seq"], block, "_run", kind="last", partition=["user_id"], inclusive=False, store_blocks=True)
     runs = rows.where("_fail").groupBy("user_id", "_run").agg(F.count(F.lit(1)).alias("fail_cnt"), F.min("t").alias("_first"))
 
     near = with_time_buckets(rows, "t", BUCKET_SECONDS, before=within)

@@ -22,6 +22,13 @@ def new_job_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def store(rows: DataFrame, job: str) -> DataFrame:
+    """Write rows once below the checkpoint root, and read them from there."""
+    path = new_job_dir(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def store_numbered(rows: DataFrame, number: str, job: str) -> DataFrame:
     """Write rows once below the checkpoint root, with a rising number in the column `number`.
 
