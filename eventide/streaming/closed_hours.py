@@ -27,7 +27,7 @@ class ClosedHours:
     def __init__(self, spark: SparkSession, paths: StreamPaths, wait_seconds: int = 0):
         self.spark, self.wait = spark, wait_seconds
         self.in_time = PartLog(spark, paths.table("in_time"), VIEW)
-        self.counts = PartLog(spark, paths.table("counts"), "cnt bigint")
+        self.counts = PartLog(spark, paths.table("counts"), "hour bigint, cnt bigint")
         self.late = PartLog(spark, paths.table("late"), VIEW)
         self.progress = PartLog(spark, paths.table("progress"), "latest bigint, open array<bigint>")
 
@@ -36,10 +36,11 @@ class ClosedHours:
         row = self.progress.read([batch_id]).first()
         return (row.latest, set(row.open)) if row else (None, set())
 
-    def _close(self, hours: Iterable[int], batch_id: int) -> None:
-        """Write the number of views of each hour; copies of a view share ``seq`` and count once."""
+    def _close(self, hours: Iterable[int], batch_id: int, part: int) -> None:
+        """Write the number of views of each hour as one part; copies of a view share ``seq`` and count once."""
         counted = self.in_time.read(hours, upto=batch_id).dropDuplicates([PART, "seq"])
-        self.counts.write(counted.groupBy(PART).agg(F.count(F.lit(1)).alias("cnt")), batch_id)
+        counts = counted.groupBy(F.col(PART).alias("hour")).agg(F.count(F.lit(1)).alias("cnt"))
+        self.counts.write(counts.withColumn(PART, F.lit(part).cast("bigint")), batch_id)
 
     def _save(self, latest: int | None, still_open: set[int], batch_id: int) -> None:
         state = self.spark.createDataFrame([(latest, sorted(still_open), batch_id)], self.progress.schema)
@@ -63,7 +64,7 @@ class ClosedHours:
         batch.unpersist()
         done = {hour for hour in still_open if (hour + 1) * HOUR + self.wait <= latest}
         if done:
-            self._close(done, batch_id)
+            self._close(done, batch_id, part=batch_id)
         self._save(latest, still_open - done, batch_id)
 
     def finish(self) -> None:
@@ -71,14 +72,14 @@ class ClosedHours:
         batch_id = max(self.progress.parts(), default=-1)
         latest, still_open = self._state(batch_id)
         if still_open:
-            self._close(still_open, batch_id)
+            self._close(still_open, batch_id, part=-1 - batch_id)
             self._save(max(latest, (max(still_open) + 1) * HOUR + self.wait), set(), batch_id)
 
     def result(self) -> DataFrame:
         """``window_end, cnt, late_cnt`` of every closed hour with a view."""
-        late = self.late.read().groupBy(PART).agg(F.count(F.lit(1)).alias("late_cnt"))
-        return self.counts.read().join(late, PART, "full").select(
-            seconds_to_ts((F.col(PART) + 1) * HOUR).alias("window_end"),
+        late = self.late.read().groupBy(F.col(PART).alias("hour")).agg(F.count(F.lit(1)).alias("late_cnt"))
+        return self.counts.read().join(late, "hour", "full").select(
+            seconds_to_ts((F.col("hour") + 1) * HOUR).alias("window_end"),
             F.coalesce("cnt", F.lit(0).cast("bigint")).alias("cnt"),
             F.coalesce("late_cnt", F.lit(0).cast("bigint")).alias("late_cnt"),
         )

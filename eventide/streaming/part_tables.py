@@ -136,5 +136,5 @@ class PartLog:
         if not chosen:
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{PART}={part}" for part in chosen))
+        rows = reader.parquet(*([self.path] if chosen == stored else (f"{self.path}/{PART}={part}" for part in chosen)))
         return (rows if upto is None else rows.where(F.col("batch") <= upto)).drop("batch")
