@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div
 from eventide.streaming.tables import store
 
+TASK_ROWS = 125_000
 _AGGS = ("max", "sum", "last")
 
 
@@ -35,6 +36,11 @@ def _combine(kind: str, local: Column, prior: Column) -> Column:
     return F.coalesce(local, prior)
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """Number of tasks for a shuffle of ``size`` rows: a larger table has more tasks, not tasks with more memory."""
+    return max(spark.sparkContext.defaultParallelism, -(-size // TASK_ROWS))
+
+
 def blocked_scan(
     df: DataFrame,
     value: str,

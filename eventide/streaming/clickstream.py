@@ -1,10 +1,12 @@
 """Streaming clickstream jobs: hourly views and visitors, per-item window counts and hot items.
 
-Each job reads ``user_behavior`` as a stream and keeps a result table current. Aggregates run in Spark's
-state store with update output, so every micro-batch emits the new totals of the keys it touched, and
-those are upserted into a table that is cut by time (see :mod:`eventide.streaming.part_tables`). No
-watermark is set: late rows always count, as in the batch jobs; state then grows with the number of
-windows and keys, and the de-duplication state with the number of distinct ``seq``.
+Each job reads ``user_behavior`` as a stream and keeps a result table current, which is cut by time (see
+:mod:`eventide.streaming.part_tables`). No watermark is set: late rows always count, as in the batch jobs.
+
+Hourly aggregates run in Spark's state store with update output, so every micro-batch emits the new totals
+of the keys it touched. The de-duplication state grows with the number of distinct ``seq``. Item counts and
+rankings would need state for every item in every window. They keep the views by hour instead, and a
+micro-batch counts the hours that it touches again.
 """
 
 from __future__ import annotations
@@ -16,9 +18,11 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import floor_div, seconds_to_ts, window_index_range
 from eventide.operators import ranking, visitors
+from eventide.operators.scan import tasks_for
+from eventide.plans.clickstream import item_counts
 from eventide.sources.console import print_streams
 from eventide.sources.tables import read_table, read_table_stream
-from eventide.streaming.part_tables import PART, PartTable
+from eventide.streaming.part_tables import PART, PartLog, PartTable
 from eventide.streaming.tables import AppendLog, new_job_dir, run_until_caught_up
 
 DAY, HOUR, FIVE_MINUTES = 86400, 3600, 300
@@ -93,10 +97,30 @@ def hourly_unique_visitors_stream(
     return _keep_current(counts, table, ["window_end"], paths.checkpoint, DAY)
 
 
+VIEWS = "seq bigint, item_id bigint, t bigint"
 ITEM_COUNTS = "window_end timestamp, item_id bigint, cnt bigint"
 RANKS = "window_end timestamp, rank int, item_id bigint, cnt bigint"
 
 
+def _stored_views(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    stream = read_table_stream(spark, tables_dir, "user_behavior", max_files_per_trigger)
+    return stream.filter(F.col("behavior") == F.lit("pv")).select("seq", "item_id", F.col("ts").alias("t"))
+
+
+def _recount(views: PartLog, batch: DataFrame, batch_id: int) -> tuple[list[int], DataFrame]:
+    """Store a micro-batch's views by hour, and count the items of all windows that end in the hours it touches.
+
+    A view counts in windows that end in its own hour or the next. So windows need the views of two hours.
+    """
+    views.write(batch.withColumn(PART, floor_div("t", HOUR)), batch_id)
+    hours = views.parts(batch_id)
+    ends = sorted({end for hour in hours for end in (hour, hour + 1)})
+    needed = views.read({hour for end in ends for hour in (end - 1, end)}, upto=batch_id)
+    dealt = needed.dropDuplicates(["seq"]).repartition(tasks_for(views.spark, needed.count()), "item_id")
+    counts = item_counts(dealt.select("item_id", "t")).withColumn(PART, _part_of_window(HOUR))
+    return ends, counts.where(F.col(PART).isin(ends))
+
+
 def _item_window_counts(views: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES) -> DataFrame:
     lo, hi = window_index_range(F.col("t"), size, slide)
     per_window = views.select("item_id", F.explode(F.sequence(lo, hi)).alias("e"))
@@ -126,24 +150,21 @@ def _run_hot_items(
     n: int,
     changes: AppendLog | None = None,
 ) -> PartTable:
-    """Keep counts and rankings in parts of an hour; a micro-batch ranks the hours that it touches again."""
-    counts = PartTable(spark, paths.table("counts"), ITEM_COUNTS)
+    """Keep views and rankings in parts of an hour; a micro-batch ranks the hours that it touches again."""
+    views = PartLog(spark, paths.table("views"), VIEWS)
     ranks = PartTable(spark, paths.table("rankings"), RANKS)
-    views = stream_views(read_table_stream(spark, tables_dir, "user_behavior", max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        hours = counts.upsert(batch.withColumn(PART, _part_of_window(HOUR)), ["window_end", "item_id"], batch_id)
-        ranked = ranking.top_n_by_count(counts.read(hours), "window_end", "item_id", n)
-        ranks.replace(ranked, hours, batch_id)
+        hours, counts = _recount(views, batch, batch_id)
+        ranks.replace(ranking.top_n_by_count(counts, "window_end", "item_id", n), hours, batch_id)
         if changes:
             old, new = ranks.read(hours, before=batch_id), ranks.read(hours)
             added = new.exceptAll(old).withColumn("is_add", F.lit(True))
             diff = added.unionByName(old.exceptAll(new).withColumn("is_add", F.lit(False)))
             changes.write(diff.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
-    run_until_caught_up(
-        _item_window_counts(views).writeStream.outputMode("update").foreachBatch(publish), paths.checkpoint
-    )
+    stream = _stored_views(spark, tables_dir, max_files_per_trigger)
+    run_until_caught_up(stream.writeStream.foreachBatch(publish), paths.checkpoint)
     return ranks
 
 

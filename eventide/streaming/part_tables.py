@@ -117,11 +117,15 @@ class PartLog:
         self.spark, self.path = spark, path.rstrip("/")
         self.schema = f"{schema}, {PART} bigint"
 
-    def parts(self) -> list[int]:
-        """All parts that have rows."""
+    def parts(self, batch_id: int | None = None) -> list[int]:
+        """All parts that have rows, or those with rows of one micro-batch."""
         where = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
         files = where.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [f.getPath().getName() for f in files.listStatus(where)] if files.exists(where) else []
+        if batch_id is None:
+            names = [f.getPath().getName() for f in files.listStatus(where)] if files.exists(where) else []
+        else:
+            found = files.globStatus(where.suffix(f"/{PART}=*/batch={batch_id}"))
+            names = [f.getPath().getParent().getName() for f in found or []]
         return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{PART}="))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
