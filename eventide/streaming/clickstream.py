@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.time import floor_div, seconds_to_ts, window_index_range
+from eventide.functions.time import floor_div, seconds_to_ts
 from eventide.operators import ranking, visitors
 from eventide.operators.scan import tasks_for
 from eventide.plans.clickstream import item_counts
@@ -25,7 +25,7 @@ from eventide.sources.tables import read_table, read_table_stream
 from eventide.streaming.part_tables import PART, PartLog, PartTable
 from eventide.streaming.tables import AppendLog, new_job_dir, run_until_caught_up
 
-DAY, HOUR, FIVE_MINUTES = 86400, 3600, 300
+DAY, HOUR = 86400, 3600
 
 
 @dataclass(frozen=True)
@@ -121,22 +121,21 @@ def _recount(views: PartLog, batch: DataFrame, batch_id: int) -> tuple[list[int]
     return ends, counts.where(F.col(PART).isin(ends))
 
 
-def _item_window_counts(views: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES) -> DataFrame:
-    lo, hi = window_index_range(F.col("t"), size, slide)
-    per_window = views.select("item_id", F.explode(F.sequence(lo, hi)).alias("e"))
-    return per_window.groupBy(seconds_to_ts(F.col("e") * F.lit(slide)).alias("window_end"), "item_id").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-
-
 def item_view_counts_upsert(
     spark: SparkSession, tables_dir: str, paths: StreamPaths | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per-item sliding-window view counts upserted by ``(window_end, item_id)``, in parts of an hour."""
     paths = paths or StreamPaths.fresh(spark, "item_view_counts")
     table = PartTable(spark, paths.table("counts"), ITEM_COUNTS)
-    views = stream_views(read_table_stream(spark, tables_dir, "user_behavior", max_files_per_trigger))
-    return _keep_current(_item_window_counts(views), table, ["window_end", "item_id"], paths.checkpoint, HOUR)
+    views = PartLog(spark, paths.table("views"), VIEWS)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        hours, counts = _recount(views, batch, batch_id)
+        table.upsert(counts, ["window_end", "item_id"], batch_id, hours)
+
+    stream = _stored_views(spark, tables_dir, max_files_per_trigger)
+    run_until_caught_up(stream.writeStream.foreachBatch(publish), paths.checkpoint)
+    return table.read().drop(PART)
 
 
 CHANGES = "batch_id bigint, is_add boolean, window_end timestamp, rank int, item_id bigint, cnt bigint"

@@ -97,8 +97,14 @@ class PartTable:
         rows.unpersist()
         return parts
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> list[int]:
-        """Replace the stored rows that share their keys with new ones, and add the others. Returns the parts."""
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int, parts: list[int] | None = None) -> list[int]:
+        """Replace the stored rows that share their keys with new ones, and add the others. Returns the parts.
+
+        If ``parts`` names those of the rows and none of them is stored yet, the rows are only written.
+        """
+        if parts is not None and not self._parts(batch_id - 1).keys() & set(parts):
+            self.replace(rows, parts, batch_id)
+            return parts
         rows = rows.persist()
         parts = part_numbers(rows)
         kept = self.read(parts, before=batch_id).join(rows.select(PART, *keys), [PART, *keys], "left_anti")

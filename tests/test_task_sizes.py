@@ -36,6 +36,7 @@ def table(spark, tmp_path):
 @pytest.mark.parametrize(
     "job, sql",
     [
+        (streams.item_view_counts_upsert, clickstream.ITEM_VIEW_COUNTS_SQL),
         (streams.hot_items_stream, clickstream.HOT_ITEMS_SQL),
     ],
 )
