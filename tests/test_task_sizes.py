@@ -45,3 +45,13 @@ def test_streamed_counts_need_no_state(spark, table, tmp_path, job, sql):
     found = job(spark, table, paths=paths, max_files_per_trigger=1)
     assert not os.path.exists(f"{paths.checkpoint}/state")
     assert_same(found.toPandas(), expected(table, sql))
+
+
+def test_changelog_rebuilds_the_ranking_without_state(spark, table, tmp_path):
+    paths = StreamPaths(str(tmp_path / "job"))
+    current = set()
+    changes = streams.ranking_changelog(spark, table, paths=paths, max_files_per_trigger=1).collect()
+    for row in sorted(changes, key=lambda r: (r.batch_id, r.is_add)):
+        (current.add if row.is_add else current.remove)((row.item_id, row.window_end, row.cnt, row.row_num))
+    assert not os.path.exists(f"{paths.checkpoint}/state")
+    assert current == {tuple(row) for row in clickstream.hot_items_sql(spark, table).collect()}
