@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventide.functions.hashing import visitor_offset
 from eventide.functions.time import seconds_to_ts
 from eventide.operators import events, ranking, visitors, windows
+from eventide.operators.scan import tasks_for
 from eventide.sources.csv_lines import parse_csv_lines
 from eventide.sources.tables import read_table
 
@@ -19,6 +20,10 @@ def _views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.page_views(read_table(spark, tables_dir, "user_behavior"))
 
 
+def _tasks(spark: SparkSession, tables_dir: str) -> int:
+    return tasks_for(spark, read_table(spark, tables_dir, "user_behavior").count())
+
+
 def item_counts(views: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES) -> DataFrame:
     """Views per item in sliding windows: ``window_end, item_id, cnt``."""
     counted = windows.sliding_counts(views, ["item_id"], "t", size, slide)
@@ -48,11 +53,15 @@ def hot_items_batch(spark: SparkSession, tables_dir: str, n: int = TOP_ITEMS) ->
 
 ITEM_COUNTS_VIEW = "page_view_log"
 
-# Sliding-window counts as a SQL hop aggregate over the registered view of page views.
+# Sliding-window counts as a SQL hop aggregate over the registered view of page views. An event is in 12
+# windows, so the number of tasks follows the number of events.
 ITEM_VIEW_COUNTS_STATEMENT = f"""
-SELECT window.end AS window_end, item_id, count(item_id) AS cnt
-FROM {ITEM_COUNTS_VIEW}
-GROUP BY window(ts, '1 hour', '5 minutes'), item_id
+SELECT window_end, item_id, count(item_id) AS cnt FROM (
+  SELECT /*+ REPARTITION({{tasks}}, window_end, item_id) */
+         window(ts, '1 hour', '5 minutes').end AS window_end, item_id
+  FROM {ITEM_COUNTS_VIEW}
+)
+GROUP BY window_end, item_id
 """
 
 HOT_ITEMS_STATEMENT = f"""
@@ -82,13 +91,13 @@ def register_page_view_log(spark: SparkSession, tables_dir: str, name: str = ITE
 def item_view_counts_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`item_view_counts` as a SQL statement over a registered view of page views."""
     register_page_view_log(spark, tables_dir)
-    return spark.sql(ITEM_VIEW_COUNTS_STATEMENT)
+    return spark.sql(ITEM_VIEW_COUNTS_STATEMENT.format(tasks=_tasks(spark, tables_dir)))
 
 
 def hot_items_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The top-5 ranking as one SQL statement: ``item_id, window_end, cnt, row_num``."""
     register_page_view_log(spark, tables_dir)
-    return spark.sql(HOT_ITEMS_STATEMENT)
+    return spark.sql(HOT_ITEMS_STATEMENT.format(tasks=_tasks(spark, tables_dir)))
 
 
 def hot_items_from_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import duckdb
 import pytest
 
+from eventide.operators import scan
 from eventide.plans import clickstream
 from eventide.streaming import clickstream as streams
 from eventide.streaming.clickstream import StreamPaths
@@ -33,6 +34,19 @@ def table(spark, tmp_path):
     return str(tmp_path)
 
 
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (clickstream.item_view_counts_sql, clickstream.ITEM_VIEW_COUNTS_SQL),
+    ],
+)
+def test_window_counts_have_more_tasks_for_more_events(spark, table, monkeypatch, job, sql):
+    monkeypatch.setattr(scan, "TASK_ROWS", 20)
+    found = job(spark, table)
+    assert found.rdd.getNumPartitions() >= 20
+    assert_same(found.toPandas(), expected(table, sql))
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
