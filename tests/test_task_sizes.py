@@ -47,6 +47,16 @@ def test_window_counts_have_more_tasks_for_more_events(spark, table, monkeypatch
     assert_same(found.toPandas(), expected(table, sql))
 
 
+@pytest.mark.parametrize(
+    "job, sql", [(clickstream.hot_items_sql, clickstream.HOT_ITEMS_SQL_SQL)]
+)
+def test_shuffles_have_more_tasks_for_more_events(spark, table, monkeypatch, job, sql):
+    monkeypatch.setattr(scan, "TASK_ROWS", 20)
+    found = job(spark, table)
+    assert ", 25), REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert_same(found.toPandas(), expected(table, sql))
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
