@@ -16,13 +16,21 @@ BLOCK_SECONDS = 6 * 3600
 
 
 def with_visit_start(
-    events: DataFrame, idle: int = IDLE_SECONDS, block_seconds: int = BLOCK_SECONDS, user: str = "user_id", t: str = "t"
+    events: DataFrame,
+    idle: int = IDLE_SECONDS,
+    block_seconds: int = BLOCK_SECONDS,
+    user: str = "user_id",
+    t: str = "t",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``visit_t``, the time of the first event of the visit that an event belongs to.
 
-    An event less than ``idle`` seconds after the user's previous one belongs to the same visit.
+    An event less than ``idle`` seconds after the user's previous one belongs to the same visit. The blocks
+    are dealt to ``tasks`` tasks, or to as many as Spark chooses.
     """
     rows = events.withColumn("_block", floor_div(t, block_seconds))
+    if tasks:
+        rows = rows.repartition(tasks, user, "_block")
     inside = Window.partitionBy(user, "_block").orderBy(t)
     rows = rows.withColumn("_start", F.when(F.col(t) - F.lag(t).over(inside) >= F.lit(idle), F.col(t)))
     rows = rows.withColumn("_start", F.max("_start").over(inside))

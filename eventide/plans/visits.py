@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import seconds_to_ts
 from eventide.operators import events, visits
+from eventide.operators.scan import tasks_for
 from eventide.sources.tables import read_table
 
 
@@ -16,10 +17,12 @@ def shopper_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns ``user_id, start_ts, end_ts, events, views, items, buys``; ``items`` are the different items
     viewed. Events are counted by item first, so a crawler's endless visit is not gathered in one task.
     """
-    rows = events.distinct_deliveries(read_table(spark, tables_dir, "user_behavior").withColumnRenamed("ts", "t"))
-    rows = visits.with_visit_start(rows.select("user_id", "item_id", "behavior", "t"))
+    table = read_table(spark, tables_dir, "user_behavior")
+    rows = events.distinct_deliveries(table.withColumnRenamed("ts", "t")).select("user_id", "item_id", "behavior", "t")
+    tasks = tasks_for(spark, table.count())
     viewed, bought = (F.coalesce(F.col("behavior") == kind, F.lit(False)) for kind in ("pv", "buy"))
-    by_item = rows.groupBy("user_id", "visit_t", F.when(viewed, F.col("item_id")).alias("item")).agg(
+    rows = visits.with_visit_start(rows, tasks=tasks).withColumn("item", F.when(viewed, F.col("item_id")))
+    by_item = rows.repartition(tasks, "user_id", "visit_t", "item").groupBy("user_id", "visit_t", "item").agg(
         F.max("t").alias("last"), F.count(F.lit(1)).alias("events"), F.count_if(viewed).alias("views"), F.count_if(bought).alias("buys")
     )
     found = by_item.groupBy("user_id", "visit_t").agg(

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from eventide.operators import scan
-from eventide.plans import clickstream
+from eventide.plans import clickstream, visits
 from eventide.streaming import clickstream as streams
 from eventide.streaming.clickstream import StreamPaths
 from tests.support import assert_same
@@ -48,7 +48,7 @@ def test_window_counts_have_more_tasks_for_more_events(spark, table, monkeypatch
 
 
 @pytest.mark.parametrize(
-    "job, sql", [(clickstream.hot_items_sql, clickstream.HOT_ITEMS_SQL_SQL)]
+    "job, sql", [(clickstream.hot_items_sql, clickstream.HOT_ITEMS_SQL_SQL), (visits.shopper_visits, visits.SHOPPER_VISITS_SQL)]
 )
 def test_shuffles_have_more_tasks_for_more_events(spark, table, monkeypatch, job, sql):
     monkeypatch.setattr(scan, "TASK_ROWS", 20)
