@@ -42,8 +42,11 @@ def page_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Views per item in every 1-hour window sliding by 5 minutes: ``window_end, item_id, cnt``."""
-    return item_counts(_views(spark, tables_dir))
+    """Views per item in every 1-hour window sliding by 5 minutes: ``window_end, item_id, cnt``.
+
+    Views are dealt by item, so the 12 windows of each are counted where it is and not shuffled again.
+    """
+    return item_counts(_views(spark, tables_dir).repartition(_tasks(spark, tables_dir), "item_id"))
 
 
 def hot_items_batch(spark: SparkSession, tables_dir: str, n: int = TOP_ITEMS) -> DataFrame:

@@ -37,6 +37,7 @@ def table(spark, tmp_path):
 @pytest.mark.parametrize(
     "job, sql",
     [
+        (clickstream.item_view_counts, clickstream.ITEM_VIEW_COUNTS_SQL),
         (clickstream.item_view_counts_sql, clickstream.ITEM_VIEW_COUNTS_SQL),
     ],
 )
