@@ -8,7 +8,7 @@ are compared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.streaming.tables import new_job_dir, store_numbered
@@ -16,6 +16,8 @@ from eventide.streaming.tables import new_job_dir, store_numbered
 EDITS = 2
 LENGTHS = 4
 LEAST_CHARACTERS = 20
+#: Places for codes in a filter. Its 64-bit words are broadcast, so they bound what that takes.
+FILTER_BITS = 1 << 27
 
 
 def _least_length(length: Column) -> Column:
@@ -80,6 +82,17 @@ def _stored(rows: DataFrame, job: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def _filtered(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Rows whose `code` may be one of `codes`; a join must follow, as others can share a place in the filter.
+
+    Only these rows are shuffled for the join then, and not the whole table.
+    """
+    place = F.pmod("code", F.lit(FILTER_BITS))
+    word, bit = F.floor(place / 64).alias("word"), (place % 64).cast("int")
+    words = codes.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    return rows.withColumn("word", word).join(F.broadcast(words), "word").where(F.getbit("bits", bit) == 1).drop("word", "bits")
+
+
 def _earlier(a: str, b: str) -> Column:
     """Whether line `a` stands in an earlier group than `b`, or earlier in the same row."""
     same = (F.col(f"{a}.row") == F.col(f"{b}.row")) & (F.col(f"{a}.at") < F.col(f"{b}.at"))
@@ -89,16 +102,16 @@ def _earlier(a: str, b: str) -> Column:
 def _near_an_earlier_line(lines: DataFrame) -> DataFrame:
     """Codes of lines that are within EDITS edits of an earlier line.
 
-    Most keys belong to one line only. The keys that several lines have are found first, and only
-    texts of such lines move. A line is done at its first match, so a crowded key gives no more
-    rows than it has lines.
+    Most keys belong to one line only. These are dropped where the keys are brought together, and only
+    texts of lines with other keys move. A line is done at its first match, so a crowded key gives no
+    more rows than it has lines.
     """
-    keys = lines.select("code", F.inline(segment_keys(F.col("line"))))
-    ends = keys.groupBy("key").agg(F.min("code").alias("least"), F.max("code").alias("most"))
-    shared = _stored(ends.where("least != most").select("key"), "line-keys")
-    keys = _stored(keys.join(shared, "key").distinct(), "line-keys")
-    wanted = keys.select("code").distinct()
-    texts = lines.join(wanted, "code").groupBy("code").agg(F.min(F.struct("number", "line")).alias("own"))
+    keys = lines.select("code", F.inline(segment_keys(F.col("line")))).repartition("key").distinct()
+    same = Window.partitionBy("key")
+    keys = keys.withColumn("least", F.min("code").over(same)).withColumn("most", F.max("code").over(same))
+    keys = _stored(keys.where("least != most").select("key", "code", "size"), "line-keys")
+    wanted = _stored(keys.select("code").distinct(), "line-codes")
+    texts = _filtered(lines, wanted).join(wanted, "code").groupBy("code").agg(F.min(F.struct("number", "line")).alias("own"))
     texts = texts.select("code", "own.*", letter_parities(F.col("own.line")).alias("parities"))
     # The same columns on both sides, so that Spark shuffles them once.
     sides = keys.join(texts, "code")
@@ -129,8 +142,8 @@ def find_repeated_lines(texts: DataFrame, least: int = 1, groups: DataFrame | No
     lines = _lines(texts, groups, least)
     first = lines.groupBy("code").agg(F.min("number").alias("first"), F.count("*").alias("n"))
     near = _near_an_earlier_line(lines.where(F.char_length("line") >= LEAST_CHARACTERS)).withColumn("near", F.lit(True))
-    wanted = first.join(near, "code", "left").where("n > 1 or near")
-    found = lines.select("number", "code").join(wanted, "code")
+    wanted = _stored(first.join(near, "code", "left").where("n > 1 or near"), "line-codes")
+    found = _filtered(lines.select("number", "code"), wanted).join(wanted, "code")
     found = found.where(F.col("near").isNotNull() | _earlier("first", "number"))
     return found.groupBy("number.row").agg(F.sort_array(F.collect_list("number.at")).alias("repeated"))
 

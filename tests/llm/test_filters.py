@@ -94,6 +94,15 @@ def test_short_lines_repeat_only_exactly(spark):
     assert {row.doc_id: row.repeated for row in found} == {0: [], 1: [0, 4]}
 
 
+def test_only_lines_with_wanted_codes_are_shuffled(spark):
+    """All rows with a wanted code pass the filter before a join, and next to no others."""
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) code")
+    wanted = rows.where("id % 50 = 0").select("code")
+    passed = {row.id for row in line_dedup._filtered(rows, wanted).collect()}
+    assert set(range(0, 20_000, 50)) <= passed
+    assert len(passed) < 410
+
+
 def test_lines_are_cut_and_copies_stay_whole(spark):
     banner = "Accept all cookies to read on, dear reader."
     own = [prose(i, 12).replace("\n", " ").strip() for i in range(12)]
