@@ -29,18 +29,20 @@ def exclude_static_assets(df: DataFrame, url: str = "url", suffixes: Sequence[st
     return df.filter(~cond) if cond is not None else df
 
 
-def page_views(user_behavior: DataFrame, behavior: str = "pv") -> DataFrame:
+def page_views(user_behavior: DataFrame, behavior: str = "pv", tasks: int | None = None) -> DataFrame:
     """Page-view events: behaviour exactly ``pv``, one row per ``seq``, epoch ``ts`` kept as ``t``.
 
+    ``tasks`` is the number of tasks that drop copies; without it, Spark's setting holds for any size.
+
     Returns ``seq, user_id, item_id, category_id, t`` (epoch seconds). The filter and the column
     list reach the Parquet scan; the de-duplication is a shuffle on ``seq`` only.
     """
     views = filter_equals(user_behavior, "behavior", behavior).select(
         "seq", "user_id", "item_id", "category_id", F.col("ts").alias("t")
     )
-    return distinct_deliveries(views)
+    return distinct_deliveries(views.repartition(tasks, "seq") if tasks else views)
 
 
-def page_view_events(user_behavior: DataFrame) -> DataFrame:
+def page_view_events(user_behavior: DataFrame, tasks: int | None = None) -> DataFrame:
     """Page views with event time as a TIMESTAMP: ``seq, user_id, item_id, category_id, ts``."""
-    return page_views(user_behavior).select("seq", "user_id", "item_id", "category_id", seconds_to_ts("t").alias("ts"))
+    return page_views(user_behavior, tasks=tasks).select("seq", "user_id", "item_id", "category_id", seconds_to_ts("t").alias("ts"))

@@ -17,7 +17,7 @@ TOP_ITEMS = 5
 
 
 def _views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.page_views(read_table(spark, tables_dir, "user_behavior"))
+    return events.page_views(read_table(spark, tables_dir, "user_behavior"), tasks=_tasks(spark, tables_dir))
 
 
 def _tasks(spark: SparkSession, tables_dir: str) -> int:
@@ -38,7 +38,7 @@ def rank_items(counts: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
 
 def page_view_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page-view events, one per ``seq``: ``seq, user_id, item_id, category_id, ts``."""
-    return events.page_view_events(read_table(spark, tables_dir, "user_behavior"))
+    return events.page_view_events(read_table(spark, tables_dir, "user_behavior"), _tasks(spark, tables_dir))
 
 
 def item_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import duckdb
 import pytest
@@ -58,6 +59,12 @@ def test_shuffles_have_more_tasks_for_more_events(spark, table, monkeypatch, job
     assert_same(found.toPandas(), expected(table, sql))
 
 
+def test_copies_are_dropped_by_more_tasks_for_more_events(spark, table, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 20)
+    plan = clickstream.hot_items_sql(spark, table)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(seq#\d+L, 25\)", plan)
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
