@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.hashing import visitor_offset
-from eventide.functions.time import seconds_to_ts
+from eventide.functions.time import floor_div, seconds_to_ts
 from eventide.operators import events, ranking, visitors, windows
 from eventide.operators.scan import tasks_for
 from eventide.sources.csv_lines import parse_csv_lines
@@ -30,6 +30,26 @@ def item_counts(views: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES) -
     return counted.select(seconds_to_ts(F.col("e") * F.lit(slide)).alias("window_end"), "item_id", "cnt")
 
 
+def leading_item_counts(views: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
+    """:func:`item_counts` for a ranking: without items that can't be among the top ``n`` of a window.
+
+    Every window holds a whole half hour, so its ``n``-th item has at least as many views as the ``n``-th
+    of that half hour. Views of an item that has fewer in all half hours around are left out before
+    they are counted in 12 windows. The top ``n`` and their counts are those of all views.
+    """
+    slots = views.groupBy("item_id", floor_div("t", FIVE_MINUTES).alias("slot")).agg(F.count(F.lit(1)).alias("views"))
+    slots = slots.withColumn("half", floor_div("slot", HOUR // FIVE_MINUTES // 2))
+    halves = slots.groupBy("item_id", "half").agg(F.sum("views").alias("views")).where("views > 1")
+    last = ranking.top_n_by_count(halves, "half", "item_id", n, "views").where(F.col("rank") == n)
+    least = last.select(F.explode(F.sequence(F.col("half") - 1, F.col("half") + 1)).alias("half"), "views")
+    least = least.groupBy("half").agg(F.min("views").alias("least"), F.count(F.lit(1)).alias("halves")).where("halves = 3")
+    near = F.sum("views").over(Window.partitionBy("item_id").orderBy("half").rangeBetween(-2, 2))
+    kept = slots.withColumn("near", near).join(F.broadcast(least), "half", "left").where("least is null or near >= least")
+    first, size = F.col("slot") + 1, HOUR // FIVE_MINUTES
+    counted = windows.count_index_ranges(kept, ["item_id"], first, first + size - 1, weight=F.col("views"), max_ratio=size)
+    return counted.select(seconds_to_ts(F.col("e") * F.lit(FIVE_MINUTES)).alias("window_end"), "item_id", "cnt")
+
+
 def rank_items(counts: DataFrame, n: int = TOP_ITEMS) -> DataFrame:
     """Top ``n`` items per window: ``window_end, rank, item_id, cnt``."""
     ranked = ranking.top_n_by_count(counts, "window_end", "item_id", n)

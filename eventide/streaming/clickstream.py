@@ -11,6 +11,7 @@ micro-batch counts the hours that it touches again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import floor_div, seconds_to_ts
 from eventide.operators import ranking, visitors
 from eventide.operators.scan import tasks_for
-from eventide.plans.clickstream import item_counts
+from eventide.plans.clickstream import item_counts, leading_item_counts
 from eventide.sources.console import print_streams
 from eventide.sources.tables import read_table, read_table_stream
 from eventide.streaming.part_tables import PART, PartLog, PartTable
@@ -107,8 +108,10 @@ def _stored_views(spark: SparkSession, tables_dir: str, max_files_per_trigger: i
     return stream.filter(F.col("behavior") == F.lit("pv")).select("seq", "item_id", F.col("ts").alias("t"))
 
 
-def _recount(views: PartLog, batch: DataFrame, batch_id: int) -> tuple[list[int], DataFrame]:
-    """Store a micro-batch's views by hour, and count the items of all windows that end in the hours it touches.
+def _recount(
+    views: PartLog, batch: DataFrame, batch_id: int, count: Callable[[DataFrame], DataFrame] = item_counts
+) -> tuple[list[int], DataFrame]:
+    """Store a micro-batch's views by hour, and ``count`` the items of all windows that end in the hours it touches.
 
     A view counts in windows that end in its own hour or the next. So windows need the views of two hours.
     """
@@ -116,8 +119,9 @@ def _recount(views: PartLog, batch: DataFrame, batch_id: int) -> tuple[list[int]
     hours = views.parts(batch_id)
     ends = sorted({end for hour in hours for end in (hour, hour + 1)})
     needed = views.read({hour for end in ends for hour in (end - 1, end)}, upto=batch_id)
-    dealt = needed.dropDuplicates(["seq"]).repartition(tasks_for(views.spark, needed.count()), "item_id")
-    counts = item_counts(dealt.select("item_id", "t")).withColumn(PART, _part_of_window(HOUR))
+    tasks = tasks_for(views.spark, needed.count())
+    dealt = needed.repartition(tasks, "seq").dropDuplicates(["seq"]).repartition(tasks, "item_id")
+    counts = count(dealt.select("item_id", "t")).withColumn(PART, _part_of_window(HOUR))
     return ends, counts.where(F.col(PART).isin(ends))
 
 
@@ -154,7 +158,7 @@ def _run_hot_items(
     ranks = PartTable(spark, paths.table("rankings"), RANKS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        hours, counts = _recount(views, batch, batch_id)
+        hours, counts = _recount(views, batch, batch_id, lambda rows: leading_item_counts(rows, n))
         ranks.replace(ranking.top_n_by_count(counts, "window_end", "item_id", n), hours, batch_id)
         if changes:
             old, new = ranks.read(hours, before=batch_id), ranks.read(hours)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import duckdb
@@ -65,6 +66,18 @@ def test_copies_are_dropped_by_more_tasks_for_more_events(spark, table, monkeypa
     assert re.search(r"hashpartitioning\(seq#\d+L, 25\)", plan)
 
 
+@pytest.mark.parametrize("n", [1, 3])
+def test_rankings_count_few_of_the_rare_items(spark, n):
+    """Made-up views: a few items have most of them, at changing times, and after a day without views all are rare."""
+    source = random.Random(n)
+    views = [(int(source.paretovariate(0.6)) % 5000, source.randrange(30_000)) for _ in range(20_000)]
+    views += [(source.randrange(40), 120_000 + source.randrange(9000)) for _ in range(60)]
+    rows = spark.createDataFrame(views, "item_id long, t long")
+    every, leading = clickstream.item_counts(rows), clickstream.leading_item_counts(rows, n)
+    assert leading.count() * 4 < every.count()
+    assert_same(clickstream.rank_items(leading, n).toPandas(), clickstream.rank_items(every, n).toPandas())
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
