@@ -13,34 +13,76 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.words import WHITE_SPACE, byte_codes, slices, split_words, windows
-from eventide.streaming.tables import store_numbered
+from eventide.streaming.tables import store, store_numbered
 
 SEED_WORDS = 8
 GAP_COST = 0.1
 LONGEST_GAP = 40
 LONGEST_DROP = 5
+#: Text whose seeds are packed together, and text for each group of seeds that one task compares.
+PACK_BYTES = 4 << 20
+GROUP_BYTES = 12 << 20
+PLACES = "row long, source long, x int, y int"
 PASSAGE = "first long, last long, other_first long, other_last long, matched long"
 
 
-def _seeds(rows: DataFrame) -> DataFrame:
-    """Hash and place of every run of SEED_WORDS words."""
+def _packed(columns: dict[str, np.ndarray]) -> bytes:
+    """Columns in Arrow's compressed file format, which takes far less room in a shuffle than a row for each entry."""
+    batch = pa.RecordBatch.from_arrays([pa.array(values) for values in columns.values()], list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _seeds(rows: DataFrame, groups: int) -> DataFrame:
+    """Every run of SEED_WORDS words, packed by slice of the table and by group of hashes.
+
+    A seed takes 40 bits of its hash next to its group, and the steps from the seed before it in the same pack.
+    """
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", PACK_BYTES):
                 words = split_words(part.column("text"), byte_codes(WHITE_SPACE))
                 values, at = windows(words, SEED_WORDS)
                 owner = np.searchsorted(words.first, at, side="right") - 1
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("row").take(pa.array(owner)),
-                        pa.array((at - words.first[owner]).astype(np.int32)),
-                        pa.array(values.view(np.int64)),
-                    ],
-                    ["row", "at", "seed"],
-                )
-
-    return rows.select("row", "text").mapInArrow(seed, "row long, at int, seed long")
+                row, place = part.column("row").to_numpy()[owner], at - words.first[owner]
+                group = ((values >> np.uint64(40)) % np.uint64(groups)).astype(np.int32)
+                order = np.argsort(group, kind="stable")
+                found, first = np.unique(group[order], return_index=True)
+                packs = []
+                for own in np.split(order, first[1:]) if len(found) else []:
+                    packs.append(
+                        _packed(
+                            {
+                                "row": np.diff(row[own], prepend=0),
+                                "at": np.diff(place[own], prepend=0).astype(np.int32),
+                                "low": values[own].astype(np.uint32),
+                                "high": (values[own] >> np.uint64(32)).astype(np.uint8),
+                            }
+                        )
+                    )
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(packs, pa.binary())], ["group", "pack"])
+
+    return rows.select("row", "text").mapInArrow(seed, "group int, pack binary")
+
+
+def _first_places(table: pa.Table) -> pa.Table:
+    """For each seed that an earlier row has, its place and the first place that has it."""
+    packs = [pa.ipc.open_stream(pack.as_buffer()).read_all() for pack in table.column("pack").combine_chunks()]
+    row, at = (np.concatenate([np.cumsum(pack.column(name).to_numpy()) for pack in packs]) for name in ("row", "at"))
+    low, high = (np.concatenate([pack.column(name).to_numpy() for pack in packs]) for name in ("low", "high"))
+    seed = low.astype(np.uint64) | (high.astype(np.uint64) << np.uint64(32))
+    order = np.lexsort((at, row)) if (np.diff(row) < 0).any() else np.arange(len(row))
+    order = order[np.argsort(seed[order], kind="stable")]
+    seed, row, at = seed[order], row[order], at[order]
+    start = np.flatnonzero(np.append(True, seed[1:] != seed[:-1]))
+    first = np.repeat(start, np.diff(np.append(start, len(seed))))
+    later = np.flatnonzero(row != row[first])
+    later = later[np.lexsort((row[later], row[first[later]]))]
+    first = first[later]
+    return pa.table({"row": row[later], "source": row[first], "x": at[later].astype(np.int32), "y": at[first].astype(np.int32)})
 
 
 def best_chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -79,8 +121,11 @@ def best_chains(anchors: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
 def _common(a: np.ndarray, b: np.ndarray) -> int:
     """Number of equal words at the start of both."""
     size = min(len(a), len(b))
-    unlike = np.flatnonzero(a[:size] != b[:size])
-    return int(unlike[0]) if len(unlike) else size
+    if not size:
+        return 0
+    unlike = a[:size] != b[:size]
+    first = int(unlike.argmax())
+    return first if unlike[first] else size
 
 
 def _stretch(a: np.ndarray, b: np.ndarray, share: float) -> tuple[int, int]:
@@ -90,18 +135,21 @@ def _stretch(a: np.ndarray, b: np.ndarray, share: float) -> tuple[int, int]:
     """
     cost = share / max(1 - share, 1e-9)
     size, whole = 64, min(len(a), len(b))
+    if not whole:
+        return 0, 0
     while True:
         like = a[: min(size, whole)] == b[: min(size, whole)]
-        score = np.cumsum(np.where(like, 1.0, -cost))
-        dropped = np.flatnonzero(np.maximum.accumulate(np.maximum(score, 0)) - score > LONGEST_DROP * cost)
-        if len(dropped) or size >= whole:
+        score = np.where(like, 1.0, -cost).cumsum()
+        dropped = np.maximum.accumulate(np.maximum(score, 0)) - score > LONGEST_DROP * cost
+        end = int(dropped.argmax())
+        if dropped[end] or size >= whole:
             break
         size *= 4
-    score = score[: dropped[0]] if len(dropped) else score
-    if not len(score) or score.max() <= 0:
+    score = score[:end] if dropped[end] else score
+    best = int(score.argmax()) if len(score) else 0
+    if not len(score) or score[best] <= 0:
         return 0, 0
-    reach = int(score.argmax()) + 1
-    return reach, int(like[:reach].sum())
+    return best + 1, int(np.count_nonzero(like[: best + 1]))
 
 
 def align_chain(
@@ -118,7 +166,7 @@ def align_chain(
     for x, y in chain:
         a, b = own[end[0] : x], other[end[1] : y]
         if len(a) == len(b):
-            matched += int((a == b).sum())
+            matched += int(np.count_nonzero(a == b)) if len(a) else 0
         else:
             ahead = _common(a, b)
             matched += ahead + _common(a[ahead:][::-1], b[ahead:][::-1])
@@ -154,21 +202,22 @@ def widen(
     return first - back, last + ahead, other_first - back, other_last + ahead, matched
 
 
-def thin_runs(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
-    """Anchors that cover the same words: of those that follow each other, each SEED_WORDS-th and the last."""
-    order = np.lexsort((x, x.astype(np.int64) - y))
-    x, y = x[order], y[order]
+def thin_runs(pair: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Places of anchors that cover the same words: of those that follow each other, each SEED_WORDS-th and the last.
+
+    Returns them by pair, which is the number of the two texts that an anchor is of.
+    """
+    order = np.lexsort((x, x.astype(np.int64) - y, pair))
     start = np.ones(len(x), dtype=bool)
-    start[1:] = (np.diff(x) != 1) | (np.diff(y) != 1)
+    start[1:] = (np.diff(x[order]) != 1) | (np.diff(y[order]) != 1) | (np.diff(pair[order]) != 0)
     first = np.flatnonzero(start)
     place = np.arange(len(x)) - np.repeat(first, np.diff(np.append(first, len(x))))
-    kept = (place % SEED_WORDS == 0) | np.append(start[1:], True)
-    return list(zip(x[kept].tolist(), y[kept].tolist(), strict=True))
+    return order[(place % SEED_WORDS == 0) | np.append(start[1:], True)]
 
 
 def passages_between(
     anchors: list[tuple[int, int]], own: np.ndarray, other: np.ndarray, words: int, share: float
-) -> list[tuple[int, int, int, int, int]]:
+) -> Iterator[tuple[int, int, int, int, int]]:
     """Passages of at least `words` words along the chains of anchors, with the share `share` equal.
 
     A chain with too many changes is split at its widest gap, as its pieces may still be passages.
@@ -184,11 +233,98 @@ def passages_between(
         if size >= words and passage[4] >= share * size:
             if not any(p[0] <= passage[0] and passage[1] <= p[1] and p[2] <= passage[2] and passage[3] <= p[3] for p in found):
                 found.append(passage)
+                yield passage
         elif len(chain) > 1:
             places = np.array(chain)
             at = int(np.diff(places, axis=0).max(axis=1).argmax()) + 1
             wait += [chain[at:], chain[:at]]
-    return found
+
+
+def _pairs(places: DataFrame) -> DataFrame:
+    """Pairs of rows with the number of their common `seeds`, and as `anchors` those that cover the same words."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchors = batch.column("anchors")
+            seeds = anchors.value_lengths().to_numpy()
+            pair = np.repeat(np.arange(len(seeds)), seeds)
+            entries = anchors.flatten()
+            kept = thin_runs(pair, *(column.to_numpy() for column in entries.flatten()))
+            ends = np.append(0, np.cumsum(np.bincount(pair[kept], minlength=len(seeds)))).astype(np.int32)
+            thinned = pa.ListArray.from_arrays(pa.array(ends), entries.take(pa.array(kept)))
+            columns = [batch.column("row"), batch.column("source"), pa.array(seeds, pa.int32()), thinned]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "source", "seeds", "anchors"])
+
+    pairs = places.groupBy("row", "source").agg(F.collect_list(F.struct("x", "y")).alias("anchors"))
+    return pairs.mapInArrow(thin, "row long, source long, seeds int, anchors array<struct<x: int, y: int>>")
+
+
+def _short_codes(rows: DataFrame) -> DataFrame:
+    """One byte of each word's hash: equal words have equal bytes."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = split_words(part.column("text"), byte_codes(WHITE_SPACE))
+                codes = (words.hashes >> np.uint64(56)).astype(np.uint8).tobytes()
+                ends = pa.py_buffer(words.first.astype(np.int32))
+                packed = pa.Array.from_buffers(pa.binary(), part.num_rows, [None, ends, pa.py_buffer(codes)])
+                yield pa.RecordBatch.from_arrays([part.column("row"), packed], ["row", "words"])
+
+    return rows.select("row", "text").mapInArrow(shorten, "row long, words binary")
+
+
+def _hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words of texts or of packed bytes, and where each row begins."""
+    if pa.types.is_binary(column.type) or pa.types.is_large_binary(column.type):
+        column = column.cast(pa.large_binary())
+        ends = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
+        return np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8), ends
+    words = split_words(column, byte_codes(WHITE_SPACE))
+    return words.hashes, words.first
+
+
+def _aligned(part: pa.RecordBatch, words: int, share: float) -> Iterator[Iterator[tuple[int, int, int, int, int]]]:
+    """Passages of each pair of rows, from its `anchors` and the words of `own` and `other`."""
+    (own, own_first), (other, other_first) = (_hashes(part.column(name)) for name in ("own", "other"))
+    anchors = part.column("anchors")
+    xs, ys = (column.to_numpy() for column in anchors.flatten().flatten())
+    ends = np.append(0, np.cumsum(anchors.value_lengths().to_numpy()))
+    for i, (low, high) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
+        a, b = own[own_first[i] : own_first[i + 1]], other[other_first[i] : other_first[i + 1]]
+        yield passages_between(list(zip(xs[low:high].tolist(), ys[low:high].tolist(), strict=True)), a, b, words, share)
+
+
+def _with_words(pairs: DataFrame, rows: DataFrame, words: str) -> DataFrame:
+    """Pairs with the column `words` of both rows, as `own` and `other`.
+
+    Both sides have the same plan, so Spark shuffles the column once.
+    """
+    for number, side in (("row", "own"), ("source", "other")):
+        texts = rows.select(F.col("row").alias(f"{side}_row"), F.col(words).alias(side))
+        pairs = pairs.join(texts, F.col(number) == F.col(f"{side}_row")).drop(f"{side}_row")
+    return pairs
+
+
+def _likely_pairs(pairs: DataFrame, rows: DataFrame, words: int, share: float) -> DataFrame:
+    """Pairs of rows that have a passage in common if words count as equal whose short codes are.
+
+    More equal words never make a passage worse, so no passage is lost, and most pairs that share
+    only a few words by chance are dropped before whole texts are sent. Pairs with as many seeds as
+    an unchanged passage are kept without a look.
+    """
+
+    names = pairs.columns
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            many = batch.column("seeds").to_numpy() > words - SEED_WORDS
+            found = zip(many.tolist(), _aligned(batch, words, share), strict=True)
+            kept = pa.array([sure or any(True for _ in passages) for sure, passages in found], pa.bool_())
+            yield batch.select(names).filter(kept)
+
+    found = _with_words(pairs, _short_codes(rows), "words")
+    return found.mapInArrow(choose, pairs.schema)
 
 
 def find_repeated_passages(
@@ -204,45 +340,24 @@ def find_repeated_passages(
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = store_numbered(rows, "row", "passages")
-    seeds = _seeds(rows)
-    origin = seeds.groupBy("seed").agg(F.min(F.struct("row", "at")).alias("origin"), F.max("row").alias("last"))
-    origin = origin.where("origin.row < last").select("seed", "origin")
-    anchors = seeds.join(origin, "seed").where("row != origin.row")
-    pair = F.struct(F.col("at").alias("x"), F.col("origin.at").alias("y"))
-    pairs = anchors.groupBy("row", F.col("origin.row").alias("source")).agg(F.collect_list(pair).alias("anchors"))
-
-    def texts(side: str) -> DataFrame:
-        """Rows for one side. Both sides have the same plan, so Spark shuffles the texts once."""
-        return rows.select(*[F.col(name).alias(f"{side}_{name}") for name in ("row", "key", "text")])
-
-    pairs = pairs.join(texts("own"), F.col("row") == F.col("own_row"))
-    pairs = pairs.join(texts("other"), F.col("source") == F.col("other_row"))
-    pairs = pairs.select(
-        F.col("own_key").alias("key"), F.col("other_key").alias("other"), "anchors", F.col("own_text").alias("text"), "other_text"
-    )
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    packs = _seeds(rows, size // GROUP_BYTES + 1)
+    places = store(packs.groupBy("group").applyInArrow(_first_places, PLACES), "passage-seeds")
+    pairs = store(_likely_pairs(_pairs(places), rows, words, share), "passage-pairs")
+    pairs = _with_words(pairs, rows, "text")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = byte_codes(WHITE_SPACE)
         for batch in batches:
-            for part in slices(batch, "text"):
-                own, other = (split_words(part.column(name), codes) for name in ("text", "other_text"))
-                owner, found = [], []
-                anchors = part.column("anchors")
-                xs, ys = (column.to_numpy() for column in anchors.flatten().flatten())
-                ends = np.append(0, np.cumsum(anchors.value_lengths().to_numpy()))
-                for i, (low, high) in enumerate(zip(ends[:-1], ends[1:], strict=True)):
-                    a = own.hashes[own.first[i] : own.first[i + 1]]
-                    b = other.hashes[other.first[i] : other.first[i + 1]]
-                    passages = passages_between(thin_runs(xs[low:high], ys[low:high]), a, b, words, share)
-                    owner += [i] * len(passages)
-                    found += passages
-                kept = pa.array(owner, pa.int64())
-                numbers = np.array(found, dtype=np.int64).reshape(-1, 5).T
+            for part in slices(batch, "own"):
+                found = [list(passages) for passages in _aligned(part, words, share)]
+                kept = pa.array(np.repeat(np.arange(len(found)), [len(passages) for passages in found]))
+                numbers = np.array([passage for passages in found for passage in passages], dtype=np.int64).reshape(-1, 5).T
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key").take(kept), part.column("other").take(kept), *map(pa.array, numbers)],
-                    ["key", "other", "first", "last", "other_first", "other_last", "matched"],
+                    [part.column("row").take(kept), part.column("source").take(kept), *map(pa.array, numbers)],
+                    ["row", "source", "first", "last", "other_first", "other_last", "matched"],
                 )
 
-    kind = rows.schema["key"].dataType.simpleString()
-    found = pairs.mapInArrow(align, f"key {kind}, other {kind}, {PASSAGE}").distinct()
-    return found.withColumnRenamed("key", key)
+    found = pairs.mapInArrow(align, f"row long, source long, {PASSAGE}")
+    keys = rows.select("row", "key")
+    found = found.join(keys, "row").join(keys.select(F.col("row").alias("source"), F.col("key").alias("other")), "source")
+    return found.select(F.col("key").alias(key), "other", *[name.split()[0] for name in PASSAGE.split(", ")]).distinct()

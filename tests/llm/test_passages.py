@@ -70,6 +70,26 @@ def test_alignment_counts_equal_words():
     assert passages.align_chain([(4, 9), (30, 35)], own, other) == (0, 59, 5, 64, 59)
 
 
+def test_seeds_take_little_room_in_a_shuffle(spark):
+    """Every seed of made-up texts is sent, with its place, in less than 10 bytes."""
+    rows = [(i, prose(7000 + i, 2000)) for i in range(20)]
+    packs = passages._seeds(spark.createDataFrame(rows, "row long, text string").coalesce(1), 2).collect()
+    assert {pack.group for pack in packs} == {0, 1}
+    assert sum(len(pack.pack) for pack in packs) < 10 * 20 * (2000 - passages.SEED_WORDS + 1)
+
+
+def test_texts_that_share_a_few_words_are_not_sent(spark):
+    """Made-up texts: one repeats 8 words of the first, another 36 of 40."""
+    first = prose(1, 120).split()
+    edited = [f"edit{i}" if i % 10 == 9 else word for i, word in enumerate(first[40:80])]
+    texts = [first, [*prose(2, 60).split(), *first[50:58], *prose(3, 60).split()], [*prose(4, 60).split(), *edited, *prose(5, 60).split()]]
+    rows = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "row long, text string").coalesce(1)
+    places = passages._seeds(rows, 1).groupBy("group").applyInArrow(passages._first_places, passages.PLACES)
+    pairs = passages._pairs(places)
+    assert {(pair.row, pair.source, pair.seeds) for pair in pairs.collect()} == {(1, 0, 1), (2, 0, 8)}
+    assert [pair.row for pair in passages._likely_pairs(pairs, rows, 40, 0.8).collect()] == [2]
+
+
 def test_tables(spark, corpus, empty_corpus):
     assert queries.repeated_passages(spark, corpus).count() > 10
     assert queries.repeated_passages(spark, empty_corpus).count() == 0
