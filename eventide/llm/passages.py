@@ -334,7 +334,8 @@ def find_repeated_passages(
 
     A passage has at least `words` words, of which the share `share` is equal. Each seed points
     to the first row of the table that has it, so the result grows with the text and not with the
-    number of pairs. Returns for each passage the key, `other` (the earlier document's key), the
+    number of pairs. So a passage is missed if it has no SEED_WORDS unchanged words in a row, or if
+    all its seeds stand in still earlier rows. Returns for each passage the key, `other` (the earlier document's key), the
     first and last word in both, from 0, and `matched` words. Texts without repeated passages, null
     and short texts have no rows.
     """
