@@ -11,9 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import byte_pair, decontamination, line_dedup, quality, shingle_join
+from eventide.llm import byte_pair, decontamination, line_dedup, near_copies, quality, shingle_join
 from eventide.llm.queries import RANKS
-from eventide.streaming.tables import new_job_dir, store_numbered
+from eventide.streaming.tables import new_job_dir, store, store_numbered
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -30,11 +30,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     return judged.where("kept").select("document.*")
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents stored with their number in `row`, and the links between similar ones."""
-    numbered = store_numbered(docs.select(F.struct("*").alias("document")), "row", "documents")
-    texts = numbered.select(F.col("row").alias("own"), "row", "document.text")
-    return numbered, shingle_join.link_similar_documents(texts, key="own", number="row")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents stored with their number in `row`."""
+    return store_numbered(docs.select(F.struct("*").alias("document")), "row", "documents")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -43,13 +41,11 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
     Near-duplicates count as one document here: they lose the same lines, and keep those that only
     they share, so that the next stage still finds them.
     """
-    numbered, linked = _numbered(docs)
-    path = new_job_dir(spark, "groups")
-    linked.where("component < row").select("row", F.col("component").alias("group")).write.parquet(path)
+    numbered = _numbered(docs)
     texts = numbered.select("row", "document.text")
-    places = line_dedup.find_repeated_lines(texts, line_dedup.LEAST_CHARACTERS, spark.read.parquet(path))
-    places.write.parquet(f"{path}-lines")
-    marked = numbered.join(spark.read.parquet(f"{path}-lines"), "row", "left")
+    groups = near_copies.group_near_copies(texts)
+    places = store(line_dedup.find_repeated_lines(texts, line_dedup.LEAST_CHARACTERS, groups), "repeated-lines")
+    marked = numbered.join(places, "row", "left")
     left = line_dedup.without_lines(F.col("document.text"), F.col("repeated"))
     cut = marked.withColumn("left", left).where("repeated is null or left is not null")
     return _counted(cut.select(F.col("document").withField("text", F.col("left")).alias("document")).select("document.*"))
@@ -57,7 +53,9 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of similar ones."""
-    numbered, linked = _numbered(docs)
+    numbered = _numbered(docs)
+    texts = numbered.select(F.col("row").alias("own"), "row", "document.text")
+    linked = shingle_join.link_similar_documents(texts, key="own", number="row")
     path = new_job_dir(spark, "copies")
     linked.where("not first").select("row").write.parquet(path)
     return numbered.join(spark.read.parquet(path), "row", "left_anti").select("document.*")
